@@ -27,6 +27,15 @@ def pct_sql(part: str, whole: str) -> str:
     )
 
 
+def ratio_sql(num: str, den: str, places: int, precision: str = "DECIMAL(10,2)") -> str:
+    """``num / den`` of integers rounded half away from zero to ``places``; null when den is 0."""
+    scale = 10**places
+    return (
+        f"CASE WHEN ({den}) > 0 THEN CAST(CAST(SIGN({num}) * ((2 * ABS(CAST({num} AS HUGEINT)) * {scale} + ({den})) "
+        f"// (2 * ({den}))) AS DECIMAL(38,0)) / {scale} AS {precision}) END"
+    )
+
+
 ORDERS = "(SELECT DISTINCT * FROM pos_orders)"
 LINES = "(SELECT DISTINCT * FROM pos_order_lines)"
 REQUESTS = "(SELECT DISTINCT * FROM service_requests)"

@@ -9,6 +9,7 @@ on that key alone is exact and hashes one column instead of every column.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,8 @@ class Venue:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Outputs derived from these tables live under a folder named for the source.
+        self.scope = "src-" + hashlib.sha1(self.root.encode("utf-8")).hexdigest()[:12]
 
     def raw(self, name: str) -> DataFrame:
         return load_table(self.spark, self.root, name)
