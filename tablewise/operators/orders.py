@@ -136,7 +136,9 @@ def _exploded_baskets(requests: DataFrame, menu: DataFrame) -> DataFrame:
     return exploded.join(prices, F.col("item.menu_item_id") == F.col("_mid"), "left")
 
 
-def price_orders(requests: DataFrame, menu: DataFrame, tax_rate: str = "0.10") -> DataFrame:
+def price_orders(
+    requests: DataFrame, menu: DataFrame, tax_rate: str = "0.10", used_order_ids: DataFrame | None = None
+) -> DataFrame:
     """Price every basket request against the menu, accepting or rejecting whole orders.
 
     Reasons are checked in order: ``empty``, ``invalid_line`` (null or zero id,
@@ -164,12 +166,18 @@ def price_orders(requests: DataFrame, menu: DataFrame, tax_rate: str = "0.10") -
     )
     first_use = requests.groupBy("order_id").agg(F.min("seq").alias("_first_seq"))
     judged = requests.join(per_request, "seq", "left").join(first_use, "order_id", "left")
+    reused = F.col("seq") > F.col("_first_seq")
+    if used_order_ids is not None:
+        # Order ids taken by requests of earlier batches (which have smaller seq).
+        taken = used_order_ids.select("order_id").distinct().withColumn("_used", F.lit(True))
+        judged = judged.join(taken, "order_id", "left")
+        reused = reused | F.col("_used").isNotNull()
     reason = (
         F.when(F.col("items").isNull() | (F.size("items") == 0), F.lit("empty"))
         .when(F.col("_invalid"), F.lit("invalid_line"))
         .when(F.col("_unknown"), F.lit("unknown_item"))
         .when(F.col("_unavailable"), F.lit("unavailable"))
-        .when(F.col("seq") > F.col("_first_seq"), F.lit("duplicate_order"))
+        .when(reused, F.lit("duplicate_order"))
     )
     judged = judged.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()

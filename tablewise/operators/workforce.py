@@ -528,19 +528,13 @@ def unique_admission_rounds(requests: DataFrame, key_cols: list[str], checkpoint
     return decided
 
 
-def staff_ingest(staff: DataFrame, checkpoint) -> DataFrame:
+def staff_ingest(requests: DataFrame, checkpoint) -> DataFrame:
     """Admit new accounts in id order with unique username and e-mail and pay defaults.
 
-    Requests are the staff rows with the last character of the username cut,
-    admitted against an empty staff table.
+    ``requests`` has ``request_id``, ``username``, ``email``, ``full_name`` and
+    ``role_id``; admission is against an empty staff table.
     """
-    req = staff.select(
-        F.col("id").alias("request_id"),
-        F.expr("substring(username, 1, length(username) - 1)").alias("username"),
-        "email",
-        "full_name",
-        "role_id",
-    )
+    req = requests
     missing = is_blank(F.col("username")) | is_blank(F.col("email")) | is_blank(F.col("full_name"))
     candidates = req.where(~missing)
     decided = unique_admission_rounds(candidates, ["username", "email"], checkpoint)

@@ -62,15 +62,12 @@ def table_occupancy(spark: SparkSession, root: str) -> DataFrame:
     return floor.table_occupancy(v.dining_tables, v.orders, v.requests_of("table_status"))
 
 
-def table_ingest(spark: SparkSession, root: str, first: int = 1, last: int = 200, capacity: int = 4) -> DataFrame:
-    """Create tables numbered ``first`` to ``last`` unless the number is already used."""
-    v = Venue(spark, root)
-    requests = spark.range(first, last + 1).select(
-        F.col("id").alias("request_id"),
-        F.col("id").cast("int").alias("table_number"),
-        F.lit(capacity).cast("int").alias("capacity"),
-    )
-    return floor.table_ingest(v.dining_tables, requests)
+def table_ingest(spark: SparkSession, root: str, requests: DataFrame) -> DataFrame:
+    """Create the requested tables unless their number is already used.
+
+    ``requests`` has ``request_id``, ``table_number`` and ``capacity``.
+    """
+    return floor.table_ingest(Venue(spark, root).dining_tables, requests)
 
 
 def table_retire(spark: SparkSession, root: str) -> DataFrame:

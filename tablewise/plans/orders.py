@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.functions.money import money
 from tablewise.operators import orders as ops
 from tablewise.plans._sql import LINES, ORDERS
 from tablewise.sources.store import new_snapshot_path, write_parquet
@@ -150,20 +149,9 @@ def consolidate_carts(spark: SparkSession, root: str) -> DataFrame:
     return ops.consolidate_carts(v.requests_of("cart_add", "cart_delta", "cart_note", "cart_remove"))
 
 
-def bill_options(orders: DataFrame) -> DataFrame:
-    """Bill options as stored on each order: tax when it carried tax, its discount as an amount."""
-    return orders.select(
-        F.col("id").alias("order_id"),
-        (F.coalesce(F.col("tax"), F.lit(0)) > 0).alias("apply_tax"),
-        F.lit("amount").alias("discount_type"),
-        F.col("discount").alias("discount_value"),
-    )
-
-
-def bill_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Counter bill per order from its lines and stored options."""
-    v = Venue(spark, root)
-    return ops.bill_totals(bill_options(v.orders), v.lines_by_order())
+def bill_totals(spark: SparkSession, root: str, options: DataFrame) -> DataFrame:
+    """Counter bill per order from its lines and the given bill options."""
+    return ops.bill_totals(options, Venue(spark, root).lines_by_order())
 
 
 BILL_TOTALS_SQL = f"""
@@ -180,28 +168,10 @@ FROM b
 """
 
 
-def tenders_for(orders: DataFrame, bills: DataFrame) -> DataFrame:
-    """Tenders per order: the stored method (cash when missing) and an amount offered.
-
-    Even order ids offer the bill rounded up to the next 5.00, odd ids offer
-    1.00 less than the bill, so both the change and the short-cash paths run.
-    """
-    total = F.col("total")
-    up = (F.ceil(total / 5) * 5).cast("decimal(18,2)")
-    return orders.select(F.col("id").alias("order_id"), F.coalesce(F.col("payment_method"), F.lit("cash")).alias("method")).join(
-        bills.select("order_id", "total"), "order_id"
-    ).select(
-        "order_id",
-        "method",
-        F.when(F.col("order_id") % 2 == 0, up).otherwise(money(total - 1)).alias("received"),
-    )
-
-
-def settle_payments(spark: SparkSession, root: str) -> DataFrame:
+def settle_payments(spark: SparkSession, root: str, options: DataFrame, tenders: DataFrame) -> DataFrame:
     """Check each order's tender against its bill."""
-    v = Venue(spark, root)
-    bills = ops.bill_totals(bill_options(v.orders), v.lines_by_order())
-    return ops.settle_payments(bills, tenders_for(v.orders, bills))
+    bills = ops.bill_totals(options, Venue(spark, root).lines_by_order())
+    return ops.settle_payments(bills, tenders)
 
 
 def order_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -168,11 +168,26 @@ def staff_sales_snapshot(spark: SparkSession, root: str, start: str = "2024-12-0
     return workforce.staff_sales_snapshot(orders, v.staff_users, n)
 
 
-def staff_ingest(spark: SparkSession, root: str) -> DataFrame:
+def staff_ingest(spark: SparkSession, root: str, requests: DataFrame) -> DataFrame:
     """Admit new staff accounts in order with unique username and e-mail."""
     ensure_checkpoint_dir(spark)
+    return workforce.staff_ingest(requests, lambda df: df.checkpoint())
+
+
+def delete_reviews(spark: SparkSession, root: str, ids: DataFrame) -> DataFrame:
+    """Remove reviews by id, report ids not found, and write the next review snapshot."""
     v = Venue(spark, root)
-    return workforce.staff_ingest(v.staff_users, lambda df: df.checkpoint())
+    found = v.reviews.select("id").withColumn("found", F.lit(True))
+    path = write_parquet(
+        ids.select("id").distinct().join(found, "id", "left").select("id", F.coalesce(F.col("found"), F.lit(False)).alias("found")),
+        new_snapshot_path(spark, f"{v.scope}/review_deletes"),
+    )
+    decided = spark.read.parquet(path)
+    write_parquet(
+        v.reviews.join(decided.where("found").select("id"), "id", "left_anti"),
+        new_snapshot_path(spark, f"{v.scope}/staff_reviews"),
+    )
+    return decided
 
 
 def staff_purge(spark: SparkSession, root: str) -> DataFrame:
