@@ -273,3 +273,50 @@ def inventory_ingest(spark: SparkSession, root: str, requests: DataFrame) -> Dat
         new_snapshot_path(spark, f"{v.scope}/opening_movements"),
     )
     return decided
+
+
+def _yes_no(col: str):
+    return F.when(F.coalesce(F.col(col), F.lit(False)), F.lit("Yes")).otherwise(F.lit("No"))
+
+
+def export_inventory_csv(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
+    """Write the stock list as CSV (name, quantity, unit, cost, value, two-level status); returns the rows read back.
+
+    ``limit`` keeps only the first items by name, as a short preview export does.
+    """
+    v = Venue(spark, root)
+    level = F.coalesce(F.col("reorder_level"), F.lit(0))
+    rows = v.inventory.orderBy("item_name", "id").select(
+        F.col("item_name").alias("Item Name"),
+        F.col("quantity").cast("string").alias("Quantity"),
+        F.col("unit").alias("Unit"),
+        F.col("unit_cost").cast("string").alias("Unit Cost"),
+        (F.col("quantity") * F.coalesce(F.col("unit_cost"), F.lit(0))).cast("decimal(18,2)").cast("string").alias("Total Value"),
+        F.when(F.col("quantity") <= level, F.lit("Low Stock")).otherwise(F.lit("Good")).alias("Status"),
+    )
+    if limit:
+        rows = rows.limit(limit)
+    path = new_snapshot_path(spark, f"{v.scope}/inventory_export")
+    rows.write.mode("errorifexists").option("header", True).csv(path)
+    schema = ", ".join(f"`{c}` string" for c in rows.columns)
+    return spark.read.schema(schema).option("header", True).csv(path)
+
+
+def export_menu_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write the menu as CSV with Yes/No flags and a blank prep time for 0 or missing; returns the rows read back."""
+    v = Venue(spark, root)
+    prep = F.col("preparation_time")
+    rows = v.menu_items.orderBy("category_name", "name", "id").select(
+        F.col("category_name").alias("Category"),
+        F.col("name").alias("Item Name"),
+        F.col("price").cast("string").alias("Price"),
+        F.col("cost").cast("string").alias("Cost"),
+        F.when(F.coalesce(F.col("is_available"), F.lit(False)), F.lit("Active")).otherwise(F.lit("Inactive")).alias("Status"),
+        _yes_no("is_vegetarian").alias("Vegetarian"),
+        _yes_no("is_spicy").alias("Spicy"),
+        F.when(F.coalesce(prep, F.lit(0)) == 0, F.lit("")).otherwise(prep.cast("string")).alias("Prep Time"),
+    )
+    path = new_snapshot_path(spark, f"{v.scope}/menu_export")
+    rows.write.mode("errorifexists").option("header", True).option("emptyValue", "").csv(path)
+    schema = ", ".join(f"`{c}` string" for c in rows.columns)
+    return spark.read.schema(schema).option("header", True).csv(path)
