@@ -32,7 +32,7 @@ RUNS = [
     (finance, "daily_sales_refresh"), (finance, "daily_sales_history"), (finance, "recent_transactions"),
     (workforce, "pair_shifts"), (workforce, "clocked_in_staff"), (workforce, "schedule_admit"),
     (workforce, "schedule_list"), (workforce, "staff_cards"), (workforce, "review_summary"),
-    (workforce, "review_ingest"), (workforce, "staff_sales_snapshot"), (workforce, "staff_ingest"),
+    (workforce, "review_ingest"), (workforce, "staff_sales_snapshot"),
     (workforce, "staff_purge"), (workforce, "last_login"),
 ]
 
@@ -41,3 +41,27 @@ RUNS = [
 def test_runs(spark, root, module, name):
     df = getattr(module, name)(spark, root)
     assert df.count() >= 0
+
+
+def test_staff_ingest_unique_username_and_email(spark, root):
+    from pyspark.sql import functions as F
+
+    from tablewise.sources.tables import Venue
+
+    requests = Venue(spark, root).staff_users.select(
+        F.col("id").alias("request_id"), F.expr("substring(username, 1, length(username) - 1)").alias("username"),
+        "email", "full_name", "role_id",
+    )
+    rows = sorted(requests.collect(), key=lambda r: r.request_id)
+    got = {r.request_id: r for r in workforce.staff_ingest(spark, root, requests).collect()}
+    names, emails = set(), set()
+    for r in rows:
+        g = got[r.request_id]
+        if any(x is None or not x.strip() for x in (r.username, r.email, r.full_name)):
+            assert g.reject_reason == "missing"
+        elif r.username in names or r.email in emails:
+            assert g.reject_reason == "taken"
+        else:
+            names.add(r.username)
+            emails.add(r.email)
+            assert g.admitted and g.role_id == (r.role_id if r.role_id is not None else 4)

@@ -7,7 +7,6 @@ CASES = [
     ("order_list", orders.ORDER_LIST_SQL, True),
     ("price_orders", orders.PRICE_ORDERS_SQL, False),
     ("apply_order_status", orders.APPLY_ORDER_STATUS_SQL, False),
-    ("bill_totals", orders.BILL_TOTALS_SQL, False),
 ]
 
 
@@ -18,7 +17,7 @@ def test_matches_sql(spark, root, duck, name, sql, ordered):
 
 
 RUNS = ["order_detail", "price_order_lines", "order_capture", "consolidate_carts",
-        "settle_payments", "order_documents", "ingest_pos_exports"]
+        "order_documents", "ingest_pos_exports"]
 
 
 @pytest.mark.parametrize("name", RUNS)
@@ -30,3 +29,39 @@ def test_runs(spark, root, name):
 def test_ingest_counts_add_up(spark, root):
     for row in orders.ingest_pos_exports(spark, root).collect():
         assert row.rows_read == row.rows_duplicate + row.rows_quarantined + row.rows_written
+
+
+def _stored_options(spark, root):
+    from pyspark.sql import functions as F
+
+    from tablewise.sources.tables import Venue
+
+    return Venue(spark, root).orders.select(
+        F.col("id").alias("order_id"),
+        (F.coalesce(F.col("tax"), F.lit(0)) > 0).alias("apply_tax"),
+        F.lit("amount").alias("discount_type"),
+        F.col("discount").alias("discount_value"),
+    )
+
+
+def test_bill_totals_matches_sql(spark, root, duck):
+    assert_matches_sql(orders.bill_totals(spark, root, _stored_options(spark, root)), duck, orders.BILL_TOTALS_SQL)
+
+
+def test_settle_payments_cash_must_cover(spark, root):
+    from pyspark.sql import functions as F
+
+    options = _stored_options(spark, root)
+    bills = orders.bill_totals(spark, root, options)
+    tenders = bills.select(
+        "order_id",
+        F.when(F.col("order_id") % 3 == 0, F.lit("card")).otherwise(F.lit("cash")).alias("method"),
+        F.when(F.col("order_id") % 2 == 0, F.col("total") + 1).otherwise(F.col("total") - 1).cast("decimal(18,2)").alias("received"),
+    )
+    for r in orders.settle_payments(spark, root, options, tenders).collect():
+        if r.method != "cash":
+            assert r.accepted and r.change == 0
+        elif r.received > 0 and r.received >= r.total:
+            assert r.accepted and r.change == r.received - r.total
+        else:
+            assert not r.accepted and r.change is None
