@@ -228,9 +228,9 @@ def table_occupancy(tables: DataFrame, orders: DataFrame, status_changes: DataFr
 def table_ingest(tables: DataFrame, requests: DataFrame) -> DataFrame:
     """Create tables with defaults unless the number is already used (retired tables included)."""
     used = tables.select("table_number").distinct().withColumn("_used", F.lit(True))
-    w = Window.partitionBy("table_number").orderBy("request_id")
-    judged = requests.withColumn("_n", F.row_number().over(w)).join(used, "table_number", "left")
-    taken = F.col("_used").isNotNull() | (F.col("_n") > 1)
+    first = requests.groupBy("table_number").agg(F.min("request_id").alias("_first"))
+    judged = requests.join(first, "table_number").join(used, "table_number", "left")
+    taken = F.col("_used").isNotNull() | (F.col("request_id") != F.col("_first"))
     ok = ~taken
     return judged.select(
         "table_number",

@@ -72,45 +72,82 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def service_request_rules() -> Column:
-    """Sorted names of the rules a service request fails."""
+def fails(cond: Column) -> Column:
+    """A failure test that treats an unknown (null) outcome as passing."""
+    return F.coalesce(cond, F.lit(False))
+
+
+def required(col: str) -> Column:
+    """Fails when the value is null or only white space."""
+    c = F.col(col)
+    return c.isNull() | (F.regexp_replace(c.cast("string"), r"^\s+|\s+$", "") == "")
+
+
+def below(col: str, minimum, inclusive: bool = True) -> Column:
+    """Fails when the value is null or under ``minimum`` (or at it when not ``inclusive``)."""
+    c = F.col(col)
+    return c.isNull() | ((c < minimum) if inclusive else (c <= minimum))
+
+
+def too_long(col: str, max_chars: int) -> Column:
+    return fails(F.length(F.col(col)) > max_chars)
+
+
+def not_one_of(col: str, values: list[str]) -> Column:
+    """Fails unless the value is exactly one of ``values`` (null fails)."""
+    return ~fails(F.col(col).isin(*values))
+
+
+def bad_email(col: str) -> Column:
+    """Fails when a present value is not shaped like ``name@domain.tld``."""
+    return fails(~F.col(col).rlike(r"^[^\s@]+@[^\s@]+\.[^\s@]+$"))
+
+
+def empty_array(col: str) -> Column:
+    return F.col(col).isNull() | (F.size(F.col(col)) == 0)
+
+
+def ends_before(start: str, end: str) -> Column:
+    return fails(F.col(end) < F.col(start))
+
+
+def validate_rows(df: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame:
+    """Tag each row with the sorted names of every rule it fails, and ``valid``.
+
+    Each rule is ``(name, failure test)``; a null test counts as passing.
+    Row-local expressions only: no shuffle, whole-stage code generation.
+    """
+    tags = F.array(*[F.when(fails(cond), F.lit(name)) for name, cond in rules])
+    failed = F.array_sort(F.array_distinct(F.array_compact(tags)))
+    return df.withColumn("failed_rules", failed).withColumn("valid", F.size("failed_rules") == 0)
+
+
+def service_request_rules() -> list[tuple[str, Column]]:
+    """The rules of the service request log, by name."""
     kind = F.col("kind")
-    stock = kind.isin("stock_add", "stock_subtract")
-    points = kind.isin("earn", "redeem")
-    checks = [
-        ("day_of_week", (kind == "schedule") & ~F.coalesce(F.col("day_of_week").between(0, 6), F.lit(False))),
-        (
-            "interval",
-            (kind == "schedule")
-            & ~F.coalesce(F.col("end_secs") > F.col("start_secs"), F.lit(False)),
-        ),
-        ("kind", ~F.coalesce(kind.isin(*REQUEST_KINDS), F.lit(False))),
-        ("points", points & ~F.coalesce(F.col("points") > 0, F.lit(False))),
-        ("quantity", stock & ~F.coalesce(F.col("quantity") > 0, F.lit(False))),
+    schedule = kind == "schedule"
+    return [
+        ("day_of_week", schedule & ~fails(F.col("day_of_week").between(0, 6))),
+        ("interval", schedule & ~fails(F.col("end_secs") > F.col("start_secs"))),
+        ("kind", not_one_of("kind", REQUEST_KINDS)),
+        ("points", kind.isin("earn", "redeem") & below("points", 0, inclusive=False)),
+        ("quantity", kind.isin("stock_add", "stock_subtract") & below("quantity", 0, inclusive=False)),
         (
             "slot",
             (kind == "reserve")
-            & (
-                F.col("slot_date").isNull()
-                | F.col("start_secs").isNull()
-                | ~F.coalesce(F.col("party_size") >= 1, F.lit(False))
-            ),
+            & (F.col("slot_date").isNull() | F.col("start_secs").isNull() | below("party_size", 1)),
         ),
         (
             "status",
-            ((kind == "table_status") & ~F.coalesce(F.col("status").isin(*TABLE_STATUSES), F.lit(False)))
-            | ((kind == "order_status") & ~F.coalesce(F.col("status").isin(*ORDER_STATUSES), F.lit(False))),
+            ((kind == "table_status") & not_one_of("status", TABLE_STATUSES))
+            | ((kind == "order_status") & not_one_of("status", ORDER_STATUSES)),
         ),
     ]
-    return F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks]))
 
 
 def validate_service_requests(requests: DataFrame) -> DataFrame:
     """Tag every command with the sorted names of the rules it fails (row-local, no shuffle)."""
-    rules = service_request_rules()
-    return requests.select("seq", "kind", rules.alias("failed_rules")).withColumn(
-        "valid", F.size("failed_rules") == 0
-    )
+    return validate_rows(requests, service_request_rules()).select("seq", "kind", "failed_rules", "valid")
 
 
 # Audit action and entity for each logged command kind.
@@ -197,14 +234,25 @@ def apply_patches(
 
 
 def unique_value_claims(current: DataFrame, patches: DataFrame, unique_cols: list[str]) -> DataFrame:
-    """Patches that claim a value another row holds in the starting snapshot, with the fields."""
+    """Patches that claim a value another row holds in the starting snapshot, with the fields.
+
+    Holders are first reduced to one row per value (count, lowest and highest
+    holder id), so a value shared by many rows still meets each patch once:
+    another row holds it when there are two holders or the one holder is not
+    the patched row.
+    """
     claims = None
     for c in unique_cols:
-        held = current.where(F.col(c).isNotNull()).select(F.col("id").alias("_holder"), F.col(c).alias("_held"))
+        held = (
+            current.where(F.col(c).isNotNull())
+            .groupBy(F.col(c).alias("_held"))
+            .agg(F.count(F.lit(1)).alias("_n"), F.min("id").alias("_lo"), F.max("id").alias("_hi"))
+        )
+        other = (F.col("_n") > 1) | (F.col("_lo") != F.col("id"))
         hit = (
             patches.where(F.array_contains("set_fields", c) & F.col(c).isNotNull())
             .join(held, F.col(c) == F.col("_held"))
-            .where(F.col("_holder") != F.col("id"))
+            .where(other)
             .select("seq", F.lit(c).alias("field"))
         )
         claims = hit if claims is None else claims.unionByName(hit)

@@ -104,3 +104,43 @@ def test_stock_ledger_refusal_lets_a_later_request_pass(spark):
         3: (False, "invalid", Decimal("1.00")),
         4: (False, "unknown_item", None),
     }
+
+
+def test_unique_patches_refuse_values_held_by_another_row(spark):
+    # Made-up guests and patches for the test; phone 555 is shared by guests 2 and 3.
+    current = spark.createDataFrame(
+        [(1, "111", "a@x.test"), (2, "555", None), (3, "555", "c@x.test")], "id long, phone string, email string"
+    )
+    t = dt.datetime(2024, 1, 1)
+    patches = spark.createDataFrame(
+        [
+            (10, 1, t, ["phone"], "555", None),
+            (11, 2, t, ["phone"], "555", None),
+            (12, 1, t, ["email"], None, "new@x.test"),
+            (13, 1, t, [], None, None),
+            (14, 9, t, ["phone"], "999", None),
+            (15, 3, t, ["email"], None, "a@x.test"),
+        ],
+        "seq long, id long, ts timestamp_ntz, set_fields array<string>, phone string, email string",
+    )
+    nxt, outcome = maintenance_ops.apply_unique_patches(current, patches, ["phone", "email"], ["phone", "email"])
+    got = {r.seq: r.reject_reason for r in outcome.collect()}
+    assert got == {10: "taken", 11: "taken", 12: None, 13: "empty", 14: "unknown_id", 15: "taken"}
+    assert {r.id: r.email for r in nxt.collect()}[1] == "new@x.test"
+
+
+def test_validate_rows_generic_rules(spark):
+    # Made-up rows for the test.
+    df = spark.createDataFrame(
+        [("ok", 5, "a@b.cd", [1], 1, 2), ("  ", -1, "nope", [], 3, 2), (None, None, None, None, None, None)],
+        "name string, price int, email string, tags array<int>, s int, e int",
+    )
+    rules = [
+        ("name", maintenance_ops.required("name")),
+        ("price", maintenance_ops.below("price", 0)),
+        ("email", maintenance_ops.bad_email("email")),
+        ("tags", maintenance_ops.empty_array("tags")),
+        ("interval", maintenance_ops.ends_before("s", "e")),
+    ]
+    got = [r.failed_rules for r in maintenance_ops.validate_rows(df, rules).collect()]
+    assert got == [[], ["email", "interval", "name", "price", "tags"], ["name", "price", "tags"]]
