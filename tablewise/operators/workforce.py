@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -15,6 +15,7 @@ from pyspark.sql.types import (
 from tablewise.functions.domain import ROLE_NAMES, is_blank, role_name, weekday_name
 from tablewise.functions.money import average, sum_money, zero
 from tablewise.operators.folds import Fold, ordered_fold
+from tablewise.operators.sequence import next_value, previous_value
 
 
 def punch_outcomes(punches: DataFrame) -> DataFrame:
@@ -23,14 +24,16 @@ def punch_outcomes(punches: DataFrame) -> DataFrame:
     After any punch the user's state is fixed by that punch's kind: a clock-in,
     accepted or refused, leaves a shift open, and a clock-out leaves none open.
     So a punch is accepted exactly when its kind differs from the previous
-    punch's kind (a user starts with no open shift), which one ``lag`` over the
-    user's ordered punches decides without a sequential fold.
+    punch's kind (a user starts with no open shift), which a ``lag`` over the
+    user's ordered punches decides without a sequential fold.  The lag runs
+    per user and day (see :mod:`tablewise.operators.sequence`), so a user with
+    a huge punch history is spread over many tasks.
     """
-    w = Window.partitionBy("user_id").orderBy("ts", "seq")
-    prev = F.lag("kind", 1, "clock_out").over(w)
-    return punches.select(
-        F.col("subject_id").alias("user_id"), "seq", "ts", "kind"
-    ).withColumn("accepted", F.col("kind") != prev)
+    base = punches.select(F.col("subject_id").alias("user_id"), "seq", "ts", "kind")
+    with_prev = previous_value(base, ["user_id"], F.to_date("ts"), ["ts", "seq"], "kind", "_prev")
+    return with_prev.withColumn(
+        "accepted", F.col("kind") != F.coalesce(F.col("_prev"), F.lit("clock_out"))
+    ).drop("_prev")
 
 
 def hours_between(start, end):
@@ -44,19 +47,24 @@ def pair_shifts(punches: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Accepted punches alternate in, out, in, out per user, so each accepted
     clock-in is closed by the next accepted punch when that is a clock-out.
-    Both windows share one partitioning and sort order: a single shuffle.
     """
     outcomes = punch_outcomes(punches)
-    w = Window.partitionBy("user_id").orderBy("ts", "seq")
-    accepted = outcomes.where("accepted").select(
+    accepted = next_value(
+        outcomes.where("accepted").withColumn("_punch", F.struct("kind", "ts")),
+        ["user_id"],
+        F.to_date("ts"),
+        ["ts", "seq"],
+        "_punch",
+        "_next",
+    ).select(
         "user_id",
         "seq",
         "ts",
         "kind",
-        F.lead("kind").over(w).alias("next_kind"),
-        F.lead("ts").over(w).alias("next_ts"),
+        F.col("_next.kind").alias("next_kind"),
+        F.col("_next.ts").alias("next_ts"),
     )
-    closing = F.col("next_kind") == "clock_out"
+    closing = F.coalesce(F.col("next_kind") == "clock_out", F.lit(False))
     shifts = accepted.where(F.col("kind") == "clock_in").select(
         "user_id",
         F.col("seq").alias("clock_in_seq"),
