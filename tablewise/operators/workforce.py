@@ -192,7 +192,8 @@ def schedule_list(slots: DataFrame, staff: DataFrame) -> DataFrame:
     )
 
 
-def _rating_stats(reviews: DataFrame, places: int) -> DataFrame:
+def _rating_stats(reviews: DataFrame) -> DataFrame:
+    """Review count, rating sum and count, and last review date per user."""
     return reviews.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("total_reviews"),
         F.sum("rating").alias("_rsum"),
@@ -202,6 +203,7 @@ def _rating_stats(reviews: DataFrame, places: int) -> DataFrame:
 
 
 def _mean_rating(places: int, precision: str):
+    """Mean of the ratings rounded half away from zero, 0 when there are none."""
     quotient = F.col("_rsum").cast("decimal(18,0)") / F.col("_rcount").cast("decimal(18,0)")
     return F.coalesce(
         F.when(F.col("_rcount") > 0, F.round(quotient, places)), F.lit(0)
@@ -210,7 +212,7 @@ def _mean_rating(places: int, precision: str):
 
 def review_stats(reviews: DataFrame, staff: DataFrame) -> DataFrame:
     """Average rating (0 if none) and review count for every staff user."""
-    stats = _rating_stats(reviews, 2)
+    stats = _rating_stats(reviews)
     return (
         staff.select(F.col("id").alias("user_id"))
         .join(stats, "user_id", "left")
@@ -424,7 +426,7 @@ def staff_cards(staff: DataFrame, slots: DataFrame, reviews: DataFrame) -> DataF
     sched = (
         slots.where("admitted").groupBy("user_id").agg(F.count(F.lit(1)).alias("schedule_count"))
     )
-    stats = _rating_stats(reviews, 1)
+    stats = _rating_stats(reviews)
     return (
         staff.select(F.col("id").alias("user_id"), "role_id", "department_id")
         .join(sched, "user_id", "left")
