@@ -137,7 +137,7 @@ def _exploded_baskets(requests: DataFrame, menu: DataFrame) -> DataFrame:
 
 
 def price_orders(
-    requests: DataFrame, menu: DataFrame, tax_rate: str = "0.10", used_order_ids: DataFrame | None = None
+    requests: DataFrame, menu: DataFrame, tax_rate: str = "0.10", reused_flag: str | None = None
 ) -> DataFrame:
     """Price every basket request against the menu, accepting or rejecting whole orders.
 
@@ -146,6 +146,9 @@ def price_orders(
     ``duplicate_order`` (the order id already used by a smaller ``seq``).
     Elements of one request come from one input row, so the per-request
     aggregate combines map-side and shuffles a single row per request.
+    ``reused_flag`` names a column that already says whether the order id was
+    used before (as a stream's keyed state does); otherwise it is derived from
+    the smallest ``seq`` per order id in ``requests``.
     """
     item = F.col("item")
     qty = item["quantity"]
@@ -164,14 +167,13 @@ def price_orders(
             F.sum(qty.cast("decimal(10,0)") * F.col("_price")).alias("_subtotal"),
         )
     )
-    first_use = requests.groupBy("order_id").agg(F.min("seq").alias("_first_seq"))
-    judged = requests.join(per_request, "seq", "left").join(first_use, "order_id", "left")
-    reused = F.col("seq") > F.col("_first_seq")
-    if used_order_ids is not None:
-        # Order ids taken by requests of earlier batches (which have smaller seq).
-        taken = used_order_ids.select("order_id").distinct().withColumn("_used", F.lit(True))
-        judged = judged.join(taken, "order_id", "left")
-        reused = reused | F.col("_used").isNotNull()
+    judged = requests.join(per_request, "seq", "left")
+    if reused_flag is None:
+        first_use = requests.groupBy("order_id").agg(F.min("seq").alias("_first_seq"))
+        judged = judged.join(first_use, "order_id", "left")
+        reused = F.col("seq") > F.col("_first_seq")
+    else:
+        reused = F.coalesce(F.col(reused_flag), F.lit(False))
     reason = (
         F.when(F.col("items").isNull() | (F.size("items") == 0), F.lit("empty"))
         .when(F.col("_invalid"), F.lit("invalid_line"))
