@@ -374,3 +374,28 @@ def sales_export_rows(orders: DataFrame, start: str, end: str) -> DataFrame:
         F.col("orders").alias("Orders"),
         money("revenue").cast("string").alias("Revenue"),
     ).orderBy("Date")
+
+
+def category_sales(orders: DataFrame, lines: DataFrame, menu: DataFrame) -> DataFrame:
+    """Quantity and revenue of paid orders per menu category name and month.
+
+    Lines are reduced per (month, item) before the category is attached, so
+    the join sees one row per item and month; items missing from the menu or
+    without a category name fall under ``Uncategorised``.
+    """
+    per_item = (
+        paid_item_lines(orders, lines.where(F.col("menu_item_id").isNotNull()))
+        .groupBy(F.trunc("sale_date", "month").alias("month"), "menu_item_id")
+        .agg(F.sum("quantity").alias("q"), F.sum("subtotal").alias("r"), F.count(F.lit(1)).alias("n"))
+    )
+    names = menu.select(F.col("id").alias("menu_item_id"), "category_name")
+    category = F.coalesce(F.nullif(F.col("category_name"), F.lit("")), F.lit("Uncategorised"))
+    return (
+        per_item.join(names, "menu_item_id", "left")
+        .groupBy("month", category.alias("category"))
+        .agg(
+            F.sum("q").cast("bigint").alias("quantity"),
+            sum_money("r").alias("revenue"),
+            F.sum("n").cast("bigint").alias("lines"),
+        )
+    )

@@ -569,3 +569,27 @@ def staff_ingest(requests: DataFrame, checkpoint) -> DataFrame:
         F.when(ok, F.lit(True)).alias("is_active"),
     )
 
+
+
+def staff_hours(shifts: DataFrame, staff: DataFrame) -> DataFrame:
+    """Hours and labor cost per staff member and month of clock-in, from paired shifts.
+
+    Completed shifts count towards hours and cost (hours x hourly rate, a
+    missing rate as 0); shifts still open are counted separately.
+    """
+    rates = staff.select(F.col("id").alias("user_id"), "full_name", "hourly_rate")
+    done = F.col("status") == "completed"
+    per_month = shifts.groupBy("user_id", F.trunc("clock_in", "month").alias("month")).agg(
+        F.count_if(done).alias("completed_shifts"),
+        F.count_if(~done).alias("open_shifts"),
+        F.coalesce(F.sum(F.when(done, F.col("total_hours"))), F.lit(0)).cast("decimal(18,2)").alias("hours"),
+    )
+    return per_month.join(rates, "user_id", "left").select(
+        "user_id",
+        "full_name",
+        "month",
+        "completed_shifts",
+        "open_shifts",
+        "hours",
+        (F.col("hours") * F.coalesce(F.col("hourly_rate"), F.lit(0))).cast("decimal(18,2)").alias("labor_cost"),
+    )

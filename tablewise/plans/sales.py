@@ -280,3 +280,21 @@ FROM {ORDERS} o
 WHERE created_at >= TIMESTAMP '2024-01-01' AND created_at < TIMESTAMP '2024-07-01'
 GROUP BY 1 ORDER BY 1
 """
+
+
+def category_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Quantity and revenue of paid orders per menu category and month."""
+    v = Venue(spark, root)
+    return sales.category_sales(v.orders_where(sales.paid()), v.lines_by_order(), v.menu_items)
+
+
+CATEGORY_SALES_SQL = f"""
+SELECT CAST(date_trunc('month', o.created_at) AS DATE) AS month,
+       COALESCE(NULLIF(m.category_name, ''), 'Uncategorised') AS category,
+       CAST(SUM(l.quantity) AS BIGINT) AS quantity, CAST(SUM(l.subtotal) AS DECIMAL(18,2)) AS revenue,
+       COUNT(*) AS lines
+FROM {LINES} l JOIN {ORDERS} o ON l.order_id = o.id
+LEFT JOIN menu_items m ON m.id = l.menu_item_id
+WHERE o.payment_status = 'paid' AND l.menu_item_id IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -225,3 +225,9 @@ def last_login(spark: SparkSession, root: str) -> DataFrame:
     v = Venue(spark, root)
     logins = v.requests_of("clock_in").select(F.col("subject_id").alias("user_id"), F.col("ts").alias("at"))
     return workforce.last_login(v.staff_users, logins).select("id", "username", "last_login")
+
+
+def staff_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Hours worked and labor cost per staff member and month."""
+    v = Venue(spark, root)
+    return workforce.staff_hours(shifts_of(v)[0], v.staff_users)

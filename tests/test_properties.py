@@ -75,3 +75,17 @@ def test_results_do_not_depend_on_partitioning(spark, scale):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_staff_hours_add_up_to_monthly_labor(spark, root):
+    from tablewise.plans import workforce
+
+    from decimal import Decimal
+
+    cost, rows = {}, {}
+    for r in workforce.staff_hours(spark, root).collect():
+        cost[r.month] = cost.get(r.month, 0) + r.labor_cost
+        rows[r.month] = rows.get(r.month, 0) + 1
+    for r in finance.monthly_profit_and_loss(spark, root).collect():
+        # Each staff-month cost is rounded to cents once, so the sum may differ by half a cent per row.
+        assert abs(cost.get(r.month, 0) - r.labor_cost) <= Decimal("0.005") * rows.get(r.month, 0)

@@ -19,6 +19,7 @@ CASES = [
     ("recent_orders", sales.RECENT_ORDERS_SQL),
     ("item_daily_sales", sales.ITEM_DAILY_SALES_SQL),
     ("export_sales_csv", sales.EXPORT_SALES_CSV_SQL),
+    ("category_sales", sales.CATEGORY_SALES_SQL),
 ]
 
 
