@@ -198,13 +198,16 @@ def apply_patches(
     patches: DataFrame,
     fields: list[str],
     null_defaults: dict[str, object] | None = None,
+    mode: str = "present",
 ) -> tuple[DataFrame, DataFrame]:
     """Partial updates, last write per field wins by ``(ts, seq)``.
 
     ``patches`` has ``seq``, ``ts``, ``id``, ``set_fields`` (the fields a
     patch carries, so an explicit null is told apart from an absent field) and
-    one column per field.  An explicit null clears the field, or resets it to
-    ``null_defaults[field]`` when given.  Patches of unknown ids are rejected.
+    one column per field.  In mode ``present`` an explicit null clears the
+    field, or resets it to ``null_defaults[field]`` when given; in mode
+    ``coalesce`` a null keeps the current value.  Patches of unknown ids are
+    rejected.
     The winning value per field is a ``max_by`` in one grouped aggregate per
     id: no id's history is ever sorted or collected.
 
@@ -215,8 +218,12 @@ def apply_patches(
     judged = patches.join(known, "id", "left")
     valid = judged.where(F.col("_known").isNotNull())
     rejected = judged.where(F.col("_known").isNull()).select("seq", "id", F.lit("unknown_id").alias("reject_reason"))
+    def carries(f: str) -> Column:
+        carried = F.array_contains("set_fields", f)
+        return carried & F.col(f).isNotNull() if mode == "coalesce" else carried
+
     aggs = [
-        F.max_by(F.struct(F.col(f).alias("v")), F.when(F.array_contains("set_fields", f), F.struct("ts", "seq"))).alias(f"_p_{f}")
+        F.max_by(F.struct(F.col(f).alias("v")), F.when(carries(f), F.struct("ts", "seq"))).alias(f"_p_{f}")
         for f in fields
     ]
     latest = valid.groupBy("id").agg(*aggs)
@@ -233,6 +240,20 @@ def apply_patches(
     return current.join(latest, "id", "left").select(*out), rejected
 
 
+def delete_by_key(target: DataFrame, keys: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:
+    """Remove rows by key and report requested keys that were not found.
+
+    Returns (one row per distinct requested key with ``found``; the remaining
+    rows of ``target``).  Both sides are anti or outer equi-joins.
+    """
+    present = target.select(key).distinct().withColumn("found", F.lit(True))
+    outcome = keys.select(key).distinct().join(present, key, "left").select(
+        key, F.coalesce(F.col("found"), F.lit(False)).alias("found")
+    )
+    remaining = target.join(keys.select(key), key, "left_anti")
+    return outcome, remaining
+
+
 def unique_value_claims(current: DataFrame, patches: DataFrame, unique_cols: list[str]) -> DataFrame:
     """Patches that claim a value another row holds in the starting snapshot, with the fields.
 

@@ -346,14 +346,36 @@ def settle_payments(bills: DataFrame, tenders: DataFrame) -> DataFrame:
 
 
 def order_documents(
-    orders: DataFrame, lines: DataFrame, menu: DataFrame, tables: DataFrame, staff: DataFrame
+    orders: DataFrame,
+    lines: DataFrame,
+    menu: DataFrame,
+    tables: DataFrame,
+    staff: DataFrame,
+    kind: str = "kitchen",
 ) -> DataFrame:
-    """Kitchen tickets: table label, server and the lines with notes of each open order."""
-    open_orders = orders.where(F.col("status").isin("pending", "preparing"))
-    tickets = nested_lines(lines, menu, [F.col("name"), F.col("quantity"), F.col("notes")])
+    """One nested document per order: a kitchen ticket or a bill.
+
+    ``kitchen`` tickets cover open orders (pending or preparing) with names,
+    quantities and notes; a ``bill`` covers every order and adds unit prices,
+    line subtotals and the order's subtotal, tax, discount and total.
+    """
+    if kind == "kitchen":
+        picked = orders.where(F.col("status").isin("pending", "preparing"))
+        fields = [F.col("name"), F.col("quantity"), F.col("notes")]
+    elif kind == "bill":
+        picked = orders
+        fields = [F.col("name"), F.col("quantity"), F.col("notes"), F.col("unit_price"), F.col("subtotal")]
+    else:
+        raise ValueError(f"unknown document kind {kind!r}")
+    open_orders = picked
+    tickets = nested_lines(lines, menu, fields)
+    names = ["name", "quantity", "notes"] + (["unit_price", "subtotal"] if kind == "bill" else [])
     ticket_lines = F.transform(
         F.coalesce(F.col("lines"), F.array()),
-        lambda x: F.struct(x["name"].alias("name"), x["quantity"].alias("quantity"), x["notes"].alias("notes")),
+        lambda x: F.struct(*[x[n].alias(n) for n in names]),
+    )
+    totals = (
+        [F.col("subtotal"), F.col("tax"), F.col("discount"), F.col("total_amount")] if kind == "bill" else []
     )
     numbers = tables.select(F.col("id").alias("table_id"), "table_number")
     servers = staff.select(F.col("id").alias("waiter_id"), "full_name", "username")
@@ -373,6 +395,7 @@ def order_documents(
             .alias("table_label"),
             F.coalesce(F.col("full_name"), F.col("username"), F.lit("Staff")).alias("server"),
             ticket_lines.alias("lines"),
+            *totals,
         )
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewise.functions.domain import day_range, through_midnight
 from tablewise.operators import sales, workforce
+from tablewise.operators.maintenance import delete_by_key
 from tablewise.plans._sql import ORDERS, ratio_sql
 from tablewise.sources.store import ensure_checkpoint_dir, new_snapshot_path, write_parquet
 from tablewise.sources.tables import Venue
@@ -177,17 +178,10 @@ def staff_ingest(spark: SparkSession, root: str, requests: DataFrame) -> DataFra
 def delete_reviews(spark: SparkSession, root: str, ids: DataFrame) -> DataFrame:
     """Remove reviews by id, report ids not found, and write the next review snapshot."""
     v = Venue(spark, root)
-    found = v.reviews.select("id").withColumn("found", F.lit(True))
-    path = write_parquet(
-        ids.select("id").distinct().join(found, "id", "left").select("id", F.coalesce(F.col("found"), F.lit(False)).alias("found")),
-        new_snapshot_path(spark, f"{v.scope}/review_deletes"),
-    )
-    decided = spark.read.parquet(path)
-    write_parquet(
-        v.reviews.join(decided.where("found").select("id"), "id", "left_anti"),
-        new_snapshot_path(spark, f"{v.scope}/staff_reviews"),
-    )
-    return decided
+    outcome, remaining = delete_by_key(v.reviews, ids, "id")
+    path = write_parquet(outcome, new_snapshot_path(spark, f"{v.scope}/review_deletes"))
+    write_parquet(remaining, new_snapshot_path(spark, f"{v.scope}/staff_reviews"))
+    return spark.read.parquet(path)
 
 
 def staff_purge(spark: SparkSession, root: str) -> DataFrame:

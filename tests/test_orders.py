@@ -65,3 +65,26 @@ def test_settle_payments_cash_must_cover(spark, root):
             assert r.accepted and r.change == r.received - r.total
         else:
             assert not r.accepted and r.change is None
+
+
+def test_bill_documents_carry_prices_and_totals(spark, root):
+    from tablewise.operators import orders as ops
+    from tablewise.sources.tables import Venue
+
+    v = Venue(spark, root)
+    bills = ops.order_documents(v.orders, v.lines_by_order(), v.menu_items, v.dining_tables, v.staff_users, "bill")
+    assert bills.count() == v.orders.count()
+    assert {"subtotal", "tax", "discount", "total_amount"} <= set(bills.columns)
+    row = bills.where("size(lines) > 0").first()
+    assert {"unit_price", "subtotal"} <= set(row.lines[0].asDict())
+
+
+def test_delete_by_key_reports_unknown_ids(spark):
+    from tablewise.operators.maintenance import delete_by_key
+
+    # Made-up rows for the test.
+    target = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id long, v string")
+    keys = spark.createDataFrame([(2,), (2,), (9,)], "id long")
+    outcome, remaining = delete_by_key(target, keys)
+    assert {r.id: r.found for r in outcome.collect()} == {2: True, 9: False}
+    assert sorted(r.id for r in remaining.collect()) == [1, 3]
