@@ -39,3 +39,31 @@ def ratio_sql(num: str, den: str, places: int, precision: str = "DECIMAL(10,2)")
 ORDERS = "(SELECT DISTINCT * FROM pos_orders)"
 LINES = "(SELECT DISTINCT * FROM pos_order_lines)"
 REQUESTS = "(SELECT DISTINCT * FROM service_requests)"
+
+
+def shifts_cte() -> str:
+    """CTE ``shifts``: clock punches paired per user in ``(ts, seq)`` order.
+
+    A punch is accepted when its kind differs from the previous punch's kind
+    (no open shift at the start); each accepted clock-in is closed by the next
+    accepted punch when that is a clock-out.
+    """
+    hours = ratio_sql("(epoch_us(nts) - epoch_us(ts))", "3600000000", 2)
+    return f"""
+punches AS (SELECT DISTINCT * FROM service_requests WHERE kind IN ('clock_in', 'clock_out')),
+judged AS (SELECT subject_id AS user_id, seq, ts, kind,
+                  kind <> COALESCE(LAG(kind) OVER (PARTITION BY subject_id ORDER BY ts, seq), 'clock_out') AS ok
+           FROM punches),
+paired AS (SELECT user_id, seq, ts, kind,
+                  LEAD(kind) OVER (PARTITION BY user_id ORDER BY ts, seq) AS nk,
+                  LEAD(ts) OVER (PARTITION BY user_id ORDER BY ts, seq) AS nts
+           FROM judged WHERE ok),
+shifts AS (SELECT user_id, seq AS clock_in_seq, ts AS clock_in,
+                  CASE WHEN nk = 'clock_out' THEN nts END AS clock_out,
+                  CASE WHEN nk = 'clock_out' THEN {hours} END AS total_hours,
+                  CASE WHEN nk = 'clock_out' THEN 'completed' ELSE 'active' END AS status
+           FROM paired WHERE kind = 'clock_in'),
+labor AS (SELECT CAST(s.clock_in AS DATE) AS day,
+                 CAST(SUM(s.total_hours * COALESCE(u.hourly_rate, 0)) AS DECIMAL(18,2)) AS labor_cost
+          FROM shifts s LEFT JOIN staff_users u ON u.id = s.user_id
+          WHERE s.status = 'completed' GROUP BY 1)"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewise.functions.domain import day_range
 from tablewise.operators import finance, workforce
-from tablewise.plans._sql import ORDERS, avg_sql, pct_sql
+from tablewise.plans._sql import ORDERS, avg_sql, pct_sql, shifts_cte
 from tablewise.plans.workforce import shifts_of
 from tablewise.sources.store import latest_snapshot, new_snapshot_path, write_parquet
 from tablewise.sources.tables import Venue
@@ -245,3 +245,78 @@ SELECT 'result', 'Net profit', CAST(r.t - x.t AS DECIMAL(18,2)) FROM r, x
 UNION ALL
 SELECT 'result', 'Margin', CASE WHEN r.t > 0 THEN {pct_sql("r.t - x.t", "r.t")} ELSE 0 END FROM r, x
 """
+
+
+PROFIT_AND_LOSS_SQL = f"""
+WITH {shifts_cte()},
+r AS (SELECT CAST(COALESCE(SUM(total_amount), 0) AS DECIMAL(18,2)) AS revenue FROM {ORDERS} o
+      WHERE payment_status = 'paid' AND created_at >= TIMESTAMP '2024-01-01' AND created_at <= TIMESTAMP '2024-03-31'),
+e AS (SELECT CAST(COALESCE(SUM(amount), 0) AS DECIMAL(18,2)) AS expenses FROM expenses
+      WHERE expense_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'),
+f AS (SELECT CAST(COALESCE(SUM(COALESCE(total_amount, 0)), 0) AS DECIMAL(18,2)) AS food_cost FROM stock_movements
+      WHERE transaction_type = 'sale' AND created_at >= TIMESTAMP '2024-01-01' AND created_at <= TIMESTAMP '2024-03-31'),
+l AS (SELECT CAST(COALESCE(SUM(labor_cost), 0) AS DECIMAL(18,2)) AS labor_cost FROM labor
+      WHERE day BETWEEN DATE '2024-01-01' AND DATE '2024-03-31')
+SELECT revenue, expenses, food_cost, labor_cost,
+       CAST(revenue - food_cost - labor_cost AS DECIMAL(18,2)) AS gross_profit,
+       CAST(revenue - expenses AS DECIMAL(18,2)) AS net_profit,
+       CASE WHEN revenue > 0 THEN {pct_sql("revenue - expenses", "revenue")} ELSE 0 END AS profit_margin
+FROM r, e, f, l
+"""
+
+DAILY_SALES_ROLLUP_SQL = f"""
+WITH {shifts_cte()},
+d AS (SELECT CAST(x AS DATE) AS sale_date FROM range(DATE '2023-01-01', DATE '2025-01-01', INTERVAL 1 DAY) t(x)),
+o AS (SELECT CAST(created_at AS DATE) AS sale_date, COUNT(*) AS n, SUM(total_amount) AS rev, SUM(tax) AS tax,
+             SUM(total_amount) FILTER (WHERE payment_method = 'cash') AS cash,
+             SUM(total_amount) FILTER (WHERE payment_method = 'card') AS card,
+             SUM(total_amount) FILTER (WHERE payment_method = 'upi') AS upi
+      FROM {ORDERS} x WHERE payment_status = 'paid' GROUP BY 1),
+f AS (SELECT CAST(created_at AS DATE) AS sale_date, SUM(COALESCE(total_amount, 0)) AS food
+      FROM stock_movements WHERE transaction_type = 'sale' GROUP BY 1)
+SELECT d.sale_date, COALESCE(o.n, 0) AS total_orders,
+       CAST(COALESCE(o.rev, 0) AS DECIMAL(18,2)) AS total_revenue,
+       CAST(COALESCE(o.tax, 0) AS DECIMAL(18,2)) AS total_tax,
+       COALESCE({avg_sql("o.rev", "o.n")}, 0) AS average_order_value,
+       CAST(COALESCE(o.cash, 0) AS DECIMAL(18,2)) AS cash_amount,
+       CAST(COALESCE(o.card, 0) AS DECIMAL(18,2)) AS card_amount,
+       CAST(COALESCE(o.upi, 0) AS DECIMAL(18,2)) AS mobile_amount,
+       COALESCE(l.labor_cost, 0) AS labor_cost,
+       CAST(COALESCE(f.food, 0) AS DECIMAL(18,2)) AS food_cost,
+       CAST(COALESCE(o.rev, 0) - COALESCE(l.labor_cost, 0) - COALESCE(f.food, 0) AS DECIMAL(18,2)) AS profit
+FROM d LEFT JOIN o ON o.sale_date = d.sale_date LEFT JOIN labor l ON l.day = d.sale_date
+LEFT JOIN f ON f.sale_date = d.sale_date
+"""
+
+MONTHLY_PROFIT_AND_LOSS_SQL = f"""
+WITH {shifts_cte()},
+m AS (SELECT CAST(x AS DATE) AS month FROM range(DATE '2023-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) t(x)),
+r AS (SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, SUM(total_amount) AS v FROM {ORDERS} o
+      WHERE payment_status = 'paid' GROUP BY 1),
+e AS (SELECT CAST(date_trunc('month', expense_date) AS DATE) AS month, SUM(amount) AS v FROM expenses GROUP BY 1),
+f AS (SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, SUM(COALESCE(total_amount, 0)) AS v
+      FROM stock_movements WHERE transaction_type = 'sale' GROUP BY 1),
+l AS (SELECT CAST(date_trunc('month', day) AS DATE) AS month, SUM(labor_cost) AS v FROM labor GROUP BY 1),
+j AS (SELECT m.month, CAST(COALESCE(r.v, 0) AS DECIMAL(18,2)) AS revenue, CAST(COALESCE(e.v, 0) AS DECIMAL(18,2)) AS expenses,
+             CAST(COALESCE(f.v, 0) AS DECIMAL(18,2)) AS food_cost, CAST(COALESCE(l.v, 0) AS DECIMAL(18,2)) AS labor_cost
+      FROM m LEFT JOIN r USING (month) LEFT JOIN e USING (month) LEFT JOIN f USING (month) LEFT JOIN l USING (month))
+SELECT month, revenue, expenses, food_cost, labor_cost,
+       CAST(revenue - food_cost - labor_cost AS DECIMAL(18,2)) AS gross_profit,
+       CAST(revenue - expenses AS DECIMAL(18,2)) AS net_profit,
+       CASE WHEN revenue > 0 THEN {pct_sql("revenue - expenses", "revenue")} ELSE 0 END AS profit_margin
+FROM j ORDER BY month
+"""
+
+RECENT_TRANSACTIONS_SQL = f"""
+WITH o AS (SELECT * FROM {ORDERS} x WHERE created_at >= TIMESTAMP '2024-12-01' AND created_at < TIMESTAMP '2025-01-01'
+           ORDER BY created_at DESC, id DESC LIMIT 5),
+e AS (SELECT * FROM expenses WHERE expense_date BETWEEN DATE '2024-12-01' AND DATE '2024-12-31'
+      ORDER BY expense_date DESC, id DESC LIMIT 5),
+u AS (SELECT 'order' AS kind, id AS source_id, created_at AS "at", 'Order #' || order_number AS description,
+             CAST(total_amount AS DECIMAL(18,2)) AS amount, status, 0 AS k FROM o
+      UNION ALL
+      SELECT 'expense', id, CAST(expense_date AS TIMESTAMP), COALESCE(description, 'Expense'),
+             CAST(-amount AS DECIMAL(18,2)), 'paid', 1 FROM e)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY "at" DESC, k, source_id DESC) AS INTEGER) AS position,
+       kind, source_id, "at", description, amount, status FROM u
+"""

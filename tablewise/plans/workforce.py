@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewise.functions.domain import day_range, through_midnight
 from tablewise.operators import sales, workforce
 from tablewise.operators.maintenance import delete_by_key
-from tablewise.plans._sql import ORDERS, ratio_sql
+from tablewise.plans._sql import ORDERS, ratio_sql, shifts_cte
 from tablewise.sources.store import ensure_checkpoint_dir, new_snapshot_path, write_parquet
 from tablewise.sources.tables import Venue
 
@@ -225,3 +225,46 @@ def staff_hours(spark: SparkSession, root: str) -> DataFrame:
     """Hours worked and labor cost per staff member and month."""
     v = Venue(spark, root)
     return workforce.staff_hours(shifts_of(v)[0], v.staff_users)
+
+
+PAIR_SHIFTS_SQL = f"""
+WITH {shifts_cte()}
+SELECT user_id, clock_in_seq, clock_in, clock_out, total_hours, status FROM shifts
+"""
+
+CLOCKED_IN_STAFF_SQL = f"""
+WITH {shifts_cte()}
+SELECT s.user_id, u.full_name, s.clock_in FROM shifts s JOIN staff_users u ON u.id = s.user_id
+WHERE s.status = 'active' ORDER BY s.clock_in DESC, s.user_id
+"""
+
+STAFF_SALES_SNAPSHOT_SQL = f"""
+WITH f AS (SELECT id, full_name FROM staff_users ORDER BY full_name ASC NULLS LAST, id LIMIT 5),
+o AS (SELECT waiter_id, COUNT(*) AS n, SUM(total_amount) AS s FROM {ORDERS} x
+      WHERE created_at >= TIMESTAMP '2024-12-01' AND created_at < TIMESTAMP '2025-01-01' GROUP BY 1),
+j AS (SELECT f.id, f.full_name, COALESCE(o.n, 0) AS orders, CAST(COALESCE(o.s, 0) AS DECIMAL(18,2)) AS sales
+      FROM f LEFT JOIN o ON o.waiter_id = f.id)
+SELECT * FROM j WHERE orders > 0 OR NOT EXISTS (SELECT 1 FROM j WHERE orders > 0)
+"""
+
+REVIEW_SUMMARY_SQL = f"""
+WITH m AS (
+  SELECT r.*, json_valid(metrics) AS ok,
+         CASE WHEN json_valid(metrics) THEN json_extract_string(metrics, '$.orders_processed') END AS op,
+         CASE WHEN json_valid(metrics) THEN json_extract_string(metrics, '$.sales_amount') END AS sa
+  FROM staff_reviews r),
+v AS (
+  SELECT user_id, rating, review_date,
+         CASE WHEN ok AND regexp_full_match(op, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN trunc(CAST(op AS DOUBLE)) ELSE 0 END AS orders,
+         CASE WHEN ok AND regexp_full_match(sa, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(sa AS DOUBLE) ELSE 0 END AS sales
+  FROM m),
+agg AS (SELECT user_id, COUNT(*) AS n, SUM(rating) AS rs, COUNT(rating) AS rc, MAX(review_date) AS last_date,
+               SUM(orders) AS orders, SUM(sales) AS sales FROM v GROUP BY 1)
+SELECT u.id AS user_id, u.full_name, COALESCE(a.n, 0) AS review_count,
+       COALESCE({ratio_sql("a.rs", "a.rc", 2)}, 0) AS average_rating,
+       a.last_date AS last_review_date, CAST(COALESCE(a.orders, 0) AS BIGINT) AS total_orders,
+       CAST(ROUND(COALESCE(a.sales, 0), 2) AS DECIMAL(18,2)) AS total_sales
+FROM staff_users u LEFT JOIN agg a ON a.user_id = u.id
+WHERE u.role_id IN (3, 4, 5)
+ORDER BY average_rating DESC, user_id
+"""

@@ -18,6 +18,14 @@ CASES = [
     (workforce, "user_directory", workforce.USER_DIRECTORY_SQL, True),
     (workforce, "staff_search", workforce.STAFF_SEARCH_SQL, False),
     (workforce, "staff_sales_performance", workforce.STAFF_SALES_PERFORMANCE_SQL, True),
+    (workforce, "pair_shifts", workforce.PAIR_SHIFTS_SQL, False),
+    (workforce, "clocked_in_staff", workforce.CLOCKED_IN_STAFF_SQL, True),
+    (workforce, "staff_sales_snapshot", workforce.STAFF_SALES_SNAPSHOT_SQL, False),
+    (workforce, "review_summary", workforce.REVIEW_SUMMARY_SQL, False),
+    (finance, "profit_and_loss", finance.PROFIT_AND_LOSS_SQL, False),
+    (finance, "daily_sales_rollup", finance.DAILY_SALES_ROLLUP_SQL, False),
+    (finance, "monthly_profit_and_loss", finance.MONTHLY_PROFIT_AND_LOSS_SQL, True),
+    (finance, "recent_transactions", finance.RECENT_TRANSACTIONS_SQL, True),
 ]
 
 
