@@ -154,20 +154,6 @@ def bill_totals(spark: SparkSession, root: str, options: DataFrame) -> DataFrame
     return ops.bill_totals(options, Venue(spark, root).lines_by_order())
 
 
-BILL_TOTALS_SQL = f"""
-WITH s AS (SELECT order_id, SUM(subtotal) AS sub FROM {LINES} l GROUP BY 1),
-b AS (
-  SELECT o.id AS order_id, CAST(COALESCE(s.sub, 0) AS DECIMAL(18,2)) AS subtotal,
-         CASE WHEN o.tax > 0 THEN CAST(ROUND(COALESCE(s.sub, 0) * 0.10, 2) AS DECIMAL(18,2)) ELSE 0 END AS tax,
-         CASE WHEN o.discount IS NULL OR o.discount <= 0 THEN 0
-              ELSE CAST(LEAST(o.discount, COALESCE(s.sub, 0)) AS DECIMAL(18,2)) END AS discount
-  FROM {ORDERS} o LEFT JOIN s ON s.order_id = o.id)
-SELECT order_id, subtotal, CAST(tax AS DECIMAL(18,2)) AS tax, CAST(discount AS DECIMAL(18,2)) AS discount,
-       CAST(subtotal + tax - discount AS DECIMAL(18,2)) AS total
-FROM b
-"""
-
-
 def settle_payments(spark: SparkSession, root: str, options: DataFrame, tenders: DataFrame) -> DataFrame:
     """Check each order's tender against its bill."""
     bills = ops.bill_totals(options, Venue(spark, root).lines_by_order())

@@ -44,8 +44,22 @@ def _stored_options(spark, root):
     )
 
 
-def test_bill_totals_matches_sql(spark, root, duck):
-    assert_matches_sql(orders.bill_totals(spark, root, _stored_options(spark, root)), duck, orders.BILL_TOTALS_SQL)
+def test_bill_totals_match_line_sums(spark, root):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from tablewise.sources.tables import Venue
+
+    v = Venue(spark, root)
+    subtotal = {}
+    for r in v.lines_by_order().collect():
+        subtotal[r.order_id] = subtotal.get(r.order_id, Decimal(0)) + r.subtotal
+    got = {r.order_id: r for r in orders.bill_totals(spark, root, _stored_options(spark, root)).collect()}
+    for o in v.orders.collect():
+        sub = subtotal.get(o.id, Decimal(0))
+        tax = (sub * Decimal("0.10")).quantize(Decimal("0.01"), ROUND_HALF_UP) if (o.tax or 0) > 0 else Decimal(0)
+        disc = Decimal(0) if o.discount is None or o.discount <= 0 else min(o.discount, sub)
+        g = got[o.id]
+        assert (g.subtotal, g.tax, g.discount, g.total) == (sub, tax, disc, sub + tax - disc)
 
 
 def test_settle_payments_cash_must_cover(spark, root):
