@@ -320,3 +320,23 @@ def export_menu_csv(spark: SparkSession, root: str) -> DataFrame:
     rows.write.mode("errorifexists").option("header", True).option("emptyValue", "").csv(path)
     schema = ", ".join(f"`{c}` string" for c in rows.columns)
     return spark.read.schema(schema).option("header", True).csv(path)
+
+
+INVENTORY_HEALTH_SQL = f"""
+SELECT id, {_STATUS} AS stock_status,
+       CAST(quantity * COALESCE(unit_cost, 0) AS DECIMAL(18,2)) AS value,
+       CASE WHEN reorder_level IS NOT NULL AND reorder_level <> 0
+            THEN CAST(LEAST(100, ROUND(CAST(quantity AS DECIMAL(38,10)) * 100 / (reorder_level * 3), 2)) AS DECIMAL(10,2)) END AS fill_percent,
+       COALESCE(TIMESTAMP '2024-06-30 12:00:00' > CAST(expiry_date AS TIMESTAMP), FALSE) AS expired
+FROM inventory
+"""
+
+INVENTORY_DETAIL_SQL = """
+WITH r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY inventory_id ORDER BY created_at DESC, id DESC) AS rk FROM stock_movements),
+n AS (SELECT inventory_id,
+             list({'movement_id': id, 'transaction_type': transaction_type, 'quantity': quantity,
+                   'total_amount': total_amount, 'created_at': created_at} ORDER BY created_at DESC, id DESC) AS movements
+      FROM r WHERE rk <= 20 GROUP BY 1)
+SELECT i.id, i.item_name, i.supplier_id, COALESCE(n.movements, []) AS movements
+FROM inventory i LEFT JOIN n ON n.inventory_id = i.id
+"""

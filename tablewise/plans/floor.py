@@ -123,3 +123,30 @@ def reservation_list(spark: SparkSession, root: str, date: str = "2024-06-15", s
     """Admitted reservations of a day with guest and table."""
     v = Venue(spark, root)
     return floor.reservation_list(reservations_of(v), v.guests, v.dining_tables, date, status)
+
+
+FLOOR_COUNTS_SQL = """
+SELECT COUNT(*) FILTER (WHERE status = 'available') AS available_count,
+       COUNT(*) FILTER (WHERE status = 'occupied') AS occupied_count,
+       list_sort(list_distinct(list(section))) || CASE WHEN bool_or(section IS NULL) THEN [NULL::VARCHAR] ELSE [] END AS sections
+FROM dining_tables WHERE is_active
+"""
+
+TABLE_DETAIL_SQL = f"""
+WITH o AS (SELECT * FROM {ORDERS} x WHERE id IN (SELECT current_order_id FROM dining_tables WHERE is_active)),
+l AS (SELECT l.order_id, list({{'line_id': l.id, 'name': m.name, 'quantity': l.quantity, 'subtotal': l.subtotal}} ORDER BY l.id) AS lines
+      FROM {LINES} l LEFT JOIN menu_items m ON m.id = l.menu_item_id GROUP BY 1)
+SELECT t.id AS table_id, t.table_number, t.status,
+       CASE WHEN o.id IS NOT NULL THEN {{'id': o.id, 'order_number': o.order_number, 'status': o.status,
+            'total_amount': o.total_amount, 'lines': COALESCE(l.lines, [])}} END AS current_order
+FROM dining_tables t LEFT JOIN o ON o.id = t.current_order_id LEFT JOIN l ON l.order_id = o.id
+WHERE t.is_active
+"""
+
+RESERVATION_LIST_SQL = f"""
+WITH a AS ({RESERVATION_ADMIT_SQL})
+SELECT a.seq, a.slot_date, a.start_secs, a.party_size, a.status, g.full_name AS guest_name, g.phone AS guest_phone, t.table_number
+FROM a JOIN guests g ON g.id = a.guest_id JOIN dining_tables t ON t.id = a.table_id
+WHERE a.admitted AND a.slot_date = DATE '2024-06-15'
+ORDER BY a.slot_date, a.start_secs, a.seq
+"""

@@ -85,3 +85,8 @@ def apply_guest_patches(spark: SparkSession, root: str, patches: DataFrame) -> D
     path = write_parquet(outcome, new_snapshot_path(spark, f"{v.scope}/guest_patches"))
     write_parquet(nxt, new_snapshot_path(spark, f"{v.scope}/guests"))
     return spark.read.parquet(path)
+
+
+LOAD_CHECK_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS record_count FROM {name}" for name in VENUE_TABLES
+)

@@ -183,3 +183,35 @@ def ingest_pos_exports(spark: SparkSession, root: str) -> DataFrame:
         write_parquet(clean.select("*", month), f"{run}/clean_{name}", ["month"])
         write_parquet(tagged.where(F.size("failed_rules") > 0).drop("copies"), f"{run}/quarantine_{name}")
     return ops.load_stats("pos_orders", headers).unionByName(ops.load_stats("pos_order_lines", lines))
+
+
+PRICE_ORDER_LINES_SQL = f"""
+WITH p AS ({PRICE_ORDERS_SQL})
+SELECT r.seq, r.order_id, CAST(u.pos AS INTEGER) AS line_no, u.item.menu_item_id AS menu_item_id, u.item.quantity AS quantity,
+       m.price AS unit_price, CAST(u.item.quantity * m.price AS DECIMAL(18,2)) AS subtotal,
+       substr(COALESCE(u.item.notes, ''), 1, 500) AS notes, 'pending' AS status
+FROM order_requests r JOIN p ON p.seq = r.seq AND p.accepted,
+     UNNEST(r.items) WITH ORDINALITY AS u(item, pos)
+JOIN menu_items m ON m.id = u.item.menu_item_id
+"""
+
+ORDER_DETAIL_SQL = f"""
+WITH o AS (SELECT * FROM {ORDERS} x WHERE created_at >= TIMESTAMP '2024-12-01' AND created_at < TIMESTAMP '2025-01-01'),
+l AS (SELECT l.order_id, list({{'line_id': l.id, 'menu_item_id': l.menu_item_id, 'name': m.name, 'quantity': l.quantity,
+                                'unit_price': l.unit_price, 'subtotal': l.subtotal, 'notes': l.notes}} ORDER BY l.id) AS items
+      FROM {LINES} l JOIN menu_items m ON m.id = l.menu_item_id GROUP BY 1)
+SELECT o.id, o.order_number, o.status, o.total_amount, t.table_number, s.full_name AS waiter_name,
+       g.full_name AS customer_name, g.phone AS customer_phone, COALESCE(l.items, []) AS items
+FROM o LEFT JOIN l ON l.order_id = o.id LEFT JOIN dining_tables t ON t.id = o.table_id
+LEFT JOIN staff_users s ON s.id = o.waiter_id LEFT JOIN guests g ON g.id = o.customer_id
+"""
+
+ORDER_DOCUMENTS_SQL = f"""
+WITH o AS (SELECT * FROM {ORDERS} x WHERE status IN ('pending', 'preparing')),
+l AS (SELECT l.order_id, list({{'name': m.name, 'quantity': l.quantity, 'notes': l.notes}} ORDER BY l.id) AS lines
+      FROM {LINES} l JOIN menu_items m ON m.id = l.menu_item_id GROUP BY 1)
+SELECT o.id AS order_id, o.order_number,
+       CASE WHEN t.table_number IS NOT NULL THEN 'Table ' || CAST(t.table_number AS VARCHAR) ELSE 'Takeaway' END AS table_label,
+       COALESCE(s.full_name, s.username, 'Staff') AS server, COALESCE(l.lines, []) AS lines
+FROM o LEFT JOIN l ON l.order_id = o.id LEFT JOIN dining_tables t ON t.id = o.table_id LEFT JOIN staff_users s ON s.id = o.waiter_id
+"""

@@ -298,3 +298,12 @@ LEFT JOIN menu_items m ON m.id = l.menu_item_id
 WHERE o.payment_status = 'paid' AND l.menu_item_id IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+DAILY_SALES_REPORT_SQL = f"""
+WITH s AS ({DAILY_SALES_SUMMARY_SQL}),
+t AS ({DAILY_TOP_ITEMS_SQL}),
+n AS (SELECT sale_date, list({{'name': name, 'total_quantity': total_quantity, 'total_revenue': total_revenue}} ORDER BY rank) AS top_items
+      FROM t GROUP BY 1)
+SELECT s.*, COALESCE(n.top_items, []) AS top_items FROM s LEFT JOIN n USING (sale_date)
+"""
