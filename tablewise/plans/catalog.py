@@ -340,3 +340,32 @@ n AS (SELECT inventory_id,
 SELECT i.id, i.item_name, i.supplier_id, COALESCE(n.movements, []) AS movements
 FROM inventory i LEFT JOIN n ON n.inventory_id = i.id
 """
+
+
+STOCK_LEDGER_SQL = """
+WITH RECURSIVE q AS (SELECT DISTINCT * FROM service_requests WHERE kind IN ('stock_add', 'stock_subtract')),
+k AS (SELECT q.seq, q.kind, q.subject_id AS inventory_id, q.quantity, i.quantity AS opening, i.unit_cost,
+             ROW_NUMBER() OVER (PARTITION BY q.subject_id ORDER BY q.ts, q.seq) AS rn
+      FROM q JOIN inventory i ON i.id = q.subject_id),
+l AS (
+  SELECT inventory_id, CAST(0 AS BIGINT) AS rn, CAST(opening AS DECIMAL(18,2)) AS bal,
+         CAST(NULL AS BOOLEAN) AS ok, CAST(NULL AS VARCHAR) AS reason
+  FROM (SELECT DISTINCT inventory_id, opening FROM k)
+  UNION ALL
+  SELECT k.inventory_id, k.rn,
+         CAST(CASE WHEN k.quantity IS NULL OR k.quantity <= 0 THEN l.bal
+                   WHEN k.kind = 'stock_subtract' AND k.quantity > l.bal THEN l.bal
+                   WHEN k.kind = 'stock_add' THEN l.bal + k.quantity
+                   ELSE l.bal - k.quantity END AS DECIMAL(18,2)),
+         NOT (k.quantity IS NULL OR k.quantity <= 0 OR (k.kind = 'stock_subtract' AND k.quantity > l.bal)),
+         CASE WHEN k.quantity IS NULL OR k.quantity <= 0 THEN 'invalid'
+              WHEN k.kind = 'stock_subtract' AND k.quantity > l.bal THEN 'insufficient' END
+  FROM l JOIN k ON k.inventory_id = l.inventory_id AND k.rn = l.rn + 1)
+SELECT k.seq, k.inventory_id, l.ok AS accepted, l.reason AS reject_reason, l.bal AS balance_after,
+       CASE WHEN l.ok THEN CASE WHEN k.kind = 'stock_add' THEN 'purchase' ELSE 'sale' END END AS movement_type,
+       CASE WHEN l.ok THEN CAST(ROUND(k.quantity * COALESCE(k.unit_cost, 0), 2) AS DECIMAL(18,2)) END AS movement_amount
+FROM l JOIN k ON k.inventory_id = l.inventory_id AND k.rn = l.rn
+UNION ALL
+SELECT seq, subject_id, FALSE, 'unknown_item', NULL, NULL, NULL FROM q
+WHERE subject_id NOT IN (SELECT id FROM inventory)
+"""

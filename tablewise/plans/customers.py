@@ -195,3 +195,36 @@ def customer_erase(spark: SparkSession, root: str, ids: DataFrame) -> DataFrame:
 def insert_missing_guests(spark: SparkSession, root: str, target: DataFrame, incoming: DataFrame) -> DataFrame:
     """Add incoming guests whose phone is new to the target."""
     return customers.insert_missing(target, incoming, "phone", "id")
+
+
+_TIER = "CASE WHEN {x} >= 10000 THEN 'platinum' WHEN {x} >= 5000 THEN 'gold' WHEN {x} >= 1000 THEN 'silver' ELSE 'bronze' END"
+
+LOYALTY_LEDGER_SQL = f"""
+WITH RECURSIVE q AS (SELECT DISTINCT * FROM service_requests WHERE kind IN ('earn', 'redeem')),
+k AS (SELECT q.seq, q.kind, q.subject_id AS guest_id, q.points, g.points_balance, g.lifetime_points, g.tier,
+             ROW_NUMBER() OVER (PARTITION BY q.subject_id ORDER BY q.ts, q.seq) AS rn
+      FROM q JOIN guests g ON g.id = q.subject_id AND g.program_id IS NOT NULL),
+l AS (
+  SELECT guest_id, CAST(0 AS BIGINT) AS rn, CAST(COALESCE(points_balance, 0) AS BIGINT) AS bal,
+         CAST(COALESCE(lifetime_points, 0) AS BIGINT) AS life, CAST(tier AS VARCHAR) AS tier,
+         CAST(NULL AS BOOLEAN) AS ok, CAST(NULL AS VARCHAR) AS reason
+  FROM (SELECT DISTINCT guest_id, points_balance, lifetime_points, tier FROM k)
+  UNION ALL
+  SELECT k.guest_id, k.rn,
+         CAST(CASE WHEN k.points IS NULL OR k.points <= 0 THEN l.bal
+                   WHEN k.kind = 'redeem' AND k.points > l.bal THEN l.bal
+                   WHEN k.kind = 'redeem' THEN l.bal - k.points
+                   ELSE l.bal + k.points END AS BIGINT),
+         CAST(CASE WHEN k.kind = 'earn' AND k.points > 0 THEN l.life + k.points ELSE l.life END AS BIGINT),
+         CASE WHEN k.kind = 'earn' AND k.points > 0 THEN {_TIER.format(x="l.life + k.points")} ELSE l.tier END,
+         NOT (k.points IS NULL OR k.points <= 0 OR (k.kind = 'redeem' AND k.points > l.bal)),
+         CASE WHEN k.points IS NULL OR k.points <= 0 THEN 'invalid'
+              WHEN k.kind = 'redeem' AND k.points > l.bal THEN 'insufficient' END
+  FROM l JOIN k ON k.guest_id = l.guest_id AND k.rn = l.rn + 1)
+SELECT k.seq, k.guest_id, l.ok AS accepted, l.reason AS reject_reason, l.bal AS balance_after,
+       l.life AS lifetime_after, l.tier AS tier_after
+FROM l JOIN k ON k.guest_id = l.guest_id AND k.rn = l.rn
+UNION ALL
+SELECT seq, subject_id, FALSE, 'no_account', NULL, NULL, NULL FROM q
+WHERE subject_id NOT IN (SELECT id FROM guests WHERE program_id IS NOT NULL)
+"""

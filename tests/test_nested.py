@@ -23,3 +23,18 @@ CASES = [
 @pytest.mark.parametrize("module,name,sql", CASES, ids=[c[1] for c in CASES])
 def test_matches_sql(spark, root, duck, module, name, sql):
     assert_matches_sql(getattr(module, name)(spark, root), duck, sql)
+
+
+@pytest.mark.parametrize(
+    "module,name,sql",
+    [(catalog, "stock_ledger", catalog.STOCK_LEDGER_SQL)],
+    ids=["stock_ledger"],
+)
+def test_ledger_matches_recursive_sql(spark, root, duck, module, name, sql):
+    assert_matches_sql(getattr(module, name)(spark, root), duck, sql)
+
+
+def test_loyalty_ledger_matches_recursive_sql(spark, root, duck):
+    from tablewise.plans import customers
+
+    assert_matches_sql(customers.loyalty_ledger(spark, root), duck, customers.LOYALTY_LEDGER_SQL)
