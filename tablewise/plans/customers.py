@@ -228,3 +228,27 @@ UNION ALL
 SELECT seq, subject_id, FALSE, 'no_account', NULL, NULL, NULL FROM q
 WHERE subject_id NOT IN (SELECT id FROM guests WHERE program_id IS NOT NULL)
 """
+
+
+CUSTOMER_LOYALTY_HISTORY_SQL = f"""
+WITH led AS ({LOYALTY_LEDGER_SQL}),
+m AS (SELECT led.seq, led.guest_id, CASE WHEN q.kind = 'earn' THEN 'earned' ELSE 'redeemed' END AS kind,
+             q.points, q.ts AS "at"
+      FROM led JOIN (SELECT DISTINCT seq, kind, points, ts FROM service_requests WHERE kind IN ('earn', 'redeem')) q
+        ON q.seq = led.seq
+      WHERE led.accepted),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY guest_id ORDER BY "at" DESC, seq DESC) AS rk FROM m)
+SELECT guest_id, CAST(rk AS INTEGER) AS rank, seq, kind, points, "at" FROM r WHERE rk <= 20
+"""
+
+CUSTOMER_PROFILE_SQL = f"""
+WITH ro AS ({CUSTOMER_RECENT_ORDERS_SQL}),
+lh AS ({CUSTOMER_LOYALTY_HISTORY_SQL}),
+o AS (SELECT customer_id, list({{'order_id': order_id, 'total_amount': total_amount, 'created_at': created_at,
+                                 'item_count': item_count}} ORDER BY rank) AS recent_orders FROM ro GROUP BY 1),
+p AS (SELECT guest_id, list({{'seq': seq, 'kind': kind, 'points': points, 'at': "at"}} ORDER BY rank) AS loyalty
+      FROM lh GROUP BY 1)
+SELECT g.id, g.full_name, g.points_balance, g.tier, COALESCE(o.recent_orders, []) AS recent_orders,
+       COALESCE(p.loyalty, []) AS loyalty
+FROM guests g LEFT JOIN o ON o.customer_id = g.id LEFT JOIN p ON p.guest_id = g.id
+"""

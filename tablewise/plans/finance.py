@@ -320,3 +320,38 @@ u AS (SELECT 'order' AS kind, id AS source_id, created_at AS "at", 'Order #' ||
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY "at" DESC, k, source_id DESC) AS INTEGER) AS position,
        kind, source_id, "at", description, amount, status FROM u
 """
+
+
+DAILY_SALES_REFRESH_SQL = f"""
+WITH {shifts_cte()},
+d AS (SELECT CAST(created_at AS DATE) AS sale_date FROM pos_orders WHERE payment_status = 'paid'
+      UNION SELECT CAST(clock_in AS DATE) FROM shifts
+      UNION SELECT CAST(created_at AS DATE) FROM stock_movements WHERE transaction_type = 'sale'),
+o AS (SELECT CAST(created_at AS DATE) AS sale_date, COUNT(*) AS n, SUM(total_amount) AS rev, SUM(tax) AS tax,
+             SUM(total_amount) FILTER (WHERE payment_method = 'cash') AS cash,
+             SUM(total_amount) FILTER (WHERE payment_method = 'card') AS card,
+             SUM(total_amount) FILTER (WHERE payment_method = 'upi') AS upi
+      FROM {ORDERS} x WHERE payment_status = 'paid' GROUP BY 1),
+f AS (SELECT CAST(created_at AS DATE) AS sale_date, SUM(COALESCE(total_amount, 0)) AS food
+      FROM stock_movements WHERE transaction_type = 'sale' GROUP BY 1)
+SELECT d.sale_date, COALESCE(o.n, 0) AS total_orders,
+       CAST(COALESCE(o.rev, 0) AS DECIMAL(18,2)) AS total_revenue,
+       CAST(COALESCE(o.tax, 0) AS DECIMAL(18,2)) AS total_tax,
+       COALESCE({avg_sql("o.rev", "o.n")}, 0) AS average_order_value,
+       CAST(COALESCE(o.cash, 0) AS DECIMAL(18,2)) AS cash_amount,
+       CAST(COALESCE(o.card, 0) AS DECIMAL(18,2)) AS card_amount,
+       CAST(COALESCE(o.upi, 0) AS DECIMAL(18,2)) AS mobile_amount,
+       COALESCE(l.labor_cost, 0) AS labor_cost,
+       CAST(COALESCE(f.food, 0) AS DECIMAL(18,2)) AS food_cost,
+       CAST(COALESCE(o.rev, 0) - COALESCE(l.labor_cost, 0) - COALESCE(f.food, 0) AS DECIMAL(18,2)) AS profit,
+       CAST(0 AS DECIMAL(18,2)) AS total_tips, CAST(0 AS DECIMAL(18,2)) AS voucher_amount
+FROM d LEFT JOIN o ON o.sale_date = d.sale_date LEFT JOIN labor l ON l.day = d.sale_date
+LEFT JOIN f ON f.sale_date = d.sale_date
+WHERE d.sale_date IS NOT NULL
+"""
+
+DAILY_SALES_HISTORY_SQL = f"""
+SELECT sale_date, total_orders, total_revenue, profit FROM ({DAILY_SALES_REFRESH_SQL}) r
+WHERE sale_date BETWEEN DATE '2024-07-01' AND DATE '2024-09-30'
+ORDER BY sale_date DESC
+"""

@@ -268,3 +268,34 @@ FROM staff_users u LEFT JOIN agg a ON a.user_id = u.id
 WHERE u.role_id IN (3, 4, 5)
 ORDER BY average_rating DESC, user_id
 """
+
+
+STAFF_HOURS_SQL = f"""
+WITH {shifts_cte()}
+SELECT s.user_id, u.full_name, CAST(date_trunc('month', s.clock_in) AS DATE) AS month,
+       COUNT(*) FILTER (WHERE s.status = 'completed') AS completed_shifts,
+       COUNT(*) FILTER (WHERE s.status <> 'completed') AS open_shifts,
+       CAST(COALESCE(SUM(s.total_hours) FILTER (WHERE s.status = 'completed'), 0) AS DECIMAL(18,2)) AS hours,
+       CAST(CAST(COALESCE(SUM(s.total_hours) FILTER (WHERE s.status = 'completed'), 0) AS DECIMAL(18,2))
+            * COALESCE(u.hourly_rate, 0) AS DECIMAL(18,2)) AS labor_cost
+FROM shifts s LEFT JOIN staff_users u ON u.id = s.user_id
+GROUP BY s.user_id, u.full_name, u.hourly_rate, 3
+"""
+
+STAFF_PURGE_SQL = f"""
+WITH refs AS (
+  SELECT waiter_id AS user_id, 'o' AS src, id FROM {ORDERS} x
+  UNION ALL SELECT created_by, 'e', id FROM expenses
+  UNION ALL SELECT approved_by, 'e', id FROM expenses WHERE approved_by <> COALESCE(created_by, -1)
+  UNION ALL SELECT created_by, 'm', id FROM stock_movements),
+b AS (SELECT user_id, COUNT(*) AS n FROM refs WHERE user_id IS NOT NULL GROUP BY 1)
+SELECT u.id AS user_id, b.n IS NULL AS purged, COALESCE(b.n, 0) AS blocking_rows
+FROM staff_users u LEFT JOIN b ON b.user_id = u.id
+"""
+
+LAST_LOGIN_SQL = """
+WITH l AS (SELECT subject_id, MAX(ts) AS at FROM service_requests WHERE kind = 'clock_in' GROUP BY 1)
+SELECT u.id, u.username, CASE WHEN l.at IS NULL THEN u.last_login WHEN u.last_login IS NULL THEN l.at
+                              ELSE GREATEST(u.last_login, l.at) END AS last_login
+FROM staff_users u LEFT JOIN l ON l.subject_id = u.id
+"""

@@ -38,3 +38,23 @@ def test_loyalty_ledger_matches_recursive_sql(spark, root, duck):
     from tablewise.plans import customers
 
     assert_matches_sql(customers.loyalty_ledger(spark, root), duck, customers.LOYALTY_LEDGER_SQL)
+
+
+def _more_cases():
+    from tablewise.plans import customers, finance, workforce
+
+    return [
+        (customers, "customer_loyalty_history", customers.CUSTOMER_LOYALTY_HISTORY_SQL),
+        (customers, "customer_profile", customers.CUSTOMER_PROFILE_SQL),
+        (workforce, "staff_hours", workforce.STAFF_HOURS_SQL),
+        (workforce, "staff_purge", workforce.STAFF_PURGE_SQL),
+        (workforce, "last_login", workforce.LAST_LOGIN_SQL),
+        (finance, "daily_sales_refresh", finance.DAILY_SALES_REFRESH_SQL),
+        (finance, "daily_sales_history", finance.DAILY_SALES_HISTORY_SQL),
+    ]
+
+
+@pytest.mark.parametrize("case", range(7))
+def test_more_restatements(spark, root, duck, case):
+    module, name, sql = _more_cases()[case]
+    assert_matches_sql(getattr(module, name)(spark, root), duck, sql)
