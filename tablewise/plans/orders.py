@@ -215,3 +215,34 @@ SELECT o.id AS order_id, o.order_number,
        COALESCE(s.full_name, s.username, 'Staff') AS server, COALESCE(l.lines, []) AS lines
 FROM o LEFT JOIN l ON l.order_id = o.id LEFT JOIN dining_tables t ON t.id = o.table_id LEFT JOIN staff_users s ON s.id = o.waiter_id
 """
+
+
+def _cart_quantity() -> str:
+    """The cart line quantity after one event, before lines below 1 are removed."""
+    return """CASE k.kind WHEN 'cart_add' THEN COALESCE(s.qty + 1, 1)
+                    WHEN 'cart_delta' THEN CASE WHEN s.qty IS NOT NULL AND k.delta IS NOT NULL THEN s.qty + k.delta ELSE s.qty END
+                    WHEN 'cart_note' THEN s.qty
+                    ELSE NULL END"""
+
+
+CONSOLIDATE_CARTS_SQL = f"""
+WITH RECURSIVE e AS (SELECT DISTINCT * FROM service_requests
+                     WHERE kind IN ('cart_add', 'cart_delta', 'cart_note', 'cart_remove')
+                       AND subject_id IS NOT NULL AND ref_id IS NOT NULL),
+k AS (SELECT subject_id AS cart_id, ref_id AS menu_item_id, kind, delta, note,
+             ROW_NUMBER() OVER (PARTITION BY subject_id, ref_id ORDER BY ts, seq) AS rn FROM e),
+s AS (
+  SELECT DISTINCT cart_id, menu_item_id, CAST(0 AS BIGINT) AS rn, CAST(NULL AS INTEGER) AS qty, CAST(NULL AS VARCHAR) AS note
+  FROM k
+  UNION ALL
+  SELECT k.cart_id, k.menu_item_id, k.rn,
+         CAST(CASE WHEN ({_cart_quantity()}) < 1 THEN NULL ELSE ({_cart_quantity()}) END AS INTEGER),
+         CASE WHEN ({_cart_quantity()}) IS NULL OR ({_cart_quantity()}) < 1 THEN NULL
+              WHEN k.kind = 'cart_note' THEN k.note
+              WHEN k.kind = 'cart_add' AND s.qty IS NULL THEN NULL
+              ELSE s.note END
+  FROM s JOIN k ON k.cart_id = s.cart_id AND k.menu_item_id = s.menu_item_id AND k.rn = s.rn + 1),
+last AS (SELECT cart_id, menu_item_id, MAX(rn) AS rn FROM k GROUP BY 1, 2)
+SELECT s.cart_id, s.menu_item_id, s.qty AS quantity, s.note
+FROM s JOIN last USING (cart_id, menu_item_id, rn) WHERE s.qty IS NOT NULL
+"""

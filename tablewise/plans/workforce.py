@@ -299,3 +299,50 @@ SELECT u.id, u.username, CASE WHEN l.at IS NULL THEN u.last_login WHEN u.last_lo
                               ELSE GREATEST(u.last_login, l.at) END AS last_login
 FROM staff_users u LEFT JOIN l ON l.subject_id = u.id
 """
+
+
+SCHEDULE_ADMIT_SQL = """
+WITH RECURSIVE q AS (SELECT DISTINCT * FROM service_requests WHERE kind = 'schedule'),
+j AS (SELECT q.*, q.subject_id AS user_id, COALESCE(q.status, '') = 'break' AS is_break,
+             (u.id IS NULL OR q.day_of_week IS NULL OR q.day_of_week NOT BETWEEN 0 AND 6
+              OR q.start_secs IS NULL OR q.end_secs IS NULL) AS bad
+      FROM q LEFT JOIN staff_users u ON u.id = q.subject_id),
+k AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id, day_of_week ORDER BY ts, seq) AS rn FROM j WHERE NOT bad),
+s AS (
+  SELECT DISTINCT user_id, day_of_week, CAST(0 AS BIGINT) AS rn,
+         CAST([] AS STRUCT(s INTEGER, e INTEGER)[]) AS slots, CAST(NULL AS BOOLEAN) AS ok
+  FROM k
+  UNION ALL
+  SELECT k.user_id, k.day_of_week, k.rn,
+         CASE WHEN len(list_filter(s.slots, lambda x: x.s < k.end_secs AND x.e > k.start_secs)) > 0 THEN s.slots
+              ELSE list_append(s.slots, {'s': k.start_secs, 'e': k.end_secs}) END,
+         len(list_filter(s.slots, lambda x: x.s < k.end_secs AND x.e > k.start_secs)) = 0
+  FROM s JOIN k ON k.user_id = s.user_id AND k.day_of_week = s.day_of_week AND k.rn = s.rn + 1)
+SELECT k.seq, k.user_id, k.day_of_week, k.start_secs, k.end_secs, k.is_break, s.ok AS admitted,
+       CASE WHEN NOT s.ok THEN 'overlap' END AS reject_reason
+FROM s JOIN k ON k.user_id = s.user_id AND k.day_of_week = s.day_of_week AND k.rn = s.rn
+UNION ALL
+SELECT seq, user_id, day_of_week, start_secs, end_secs, is_break, FALSE, 'invalid' FROM j WHERE bad
+"""
+
+SCHEDULE_LIST_SQL = f"""
+WITH a AS ({SCHEDULE_ADMIT_SQL})
+SELECT a.seq, u.full_name, a.day_of_week,
+       ['Sunday', 'Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday'][a.day_of_week + 1] AS day_name,
+       a.start_secs, a.end_secs, a.is_break
+FROM a JOIN staff_users u ON u.id = a.user_id WHERE a.admitted
+ORDER BY u.full_name ASC NULLS LAST, a.day_of_week, a.start_secs, a.seq
+"""
+
+STAFF_CARDS_SQL = f"""
+WITH a AS ({SCHEDULE_ADMIT_SQL}),
+c AS (SELECT user_id, COUNT(*) AS n FROM a WHERE admitted GROUP BY 1),
+r AS (SELECT user_id, COUNT(*) AS n, SUM(rating) AS rs, COUNT(rating) AS rc FROM staff_reviews GROUP BY 1)
+SELECT u.id,
+       COALESCE(CASE u.role_id WHEN 1 THEN 'admin' WHEN 2 THEN 'manager' WHEN 3 THEN 'cashier' WHEN 4 THEN 'waiter'
+                               WHEN 5 THEN 'kitchen' END, 'Unknown') AS role_name,
+       COALESCE(CAST(u.department_id AS VARCHAR), 'Not Assigned') AS department,
+       COALESCE(c.n, 0) AS schedule_count, COALESCE(r.n, 0) AS review_count,
+       COALESCE({ratio_sql("r.rs", "r.rc", 1, "DECIMAL(4,1)")}, 0) AS average_rating
+FROM staff_users u LEFT JOIN c ON c.user_id = u.id LEFT JOIN r ON r.user_id = u.id
+"""

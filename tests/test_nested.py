@@ -58,3 +58,20 @@ def _more_cases():
 def test_more_restatements(spark, root, duck, case):
     module, name, sql = _more_cases()[case]
     assert_matches_sql(getattr(module, name)(spark, root), duck, sql)
+
+
+def _fold_cases():
+    from tablewise.plans import orders, workforce
+
+    return [
+        (orders, "consolidate_carts", orders.CONSOLIDATE_CARTS_SQL),
+        (workforce, "schedule_admit", workforce.SCHEDULE_ADMIT_SQL),
+        (workforce, "schedule_list", workforce.SCHEDULE_LIST_SQL),
+        (workforce, "staff_cards", workforce.STAFF_CARDS_SQL),
+    ]
+
+
+@pytest.mark.parametrize("case", range(4))
+def test_fold_restatements(spark, root, duck, case):
+    module, name, sql = _fold_cases()[case]
+    assert_matches_sql(getattr(module, name)(spark, root), duck, sql)
