@@ -150,3 +150,42 @@ FROM a JOIN guests g ON g.id = a.guest_id JOIN dining_tables t ON t.id = a.table
 WHERE a.admitted AND a.slot_date = DATE '2024-06-15'
 ORDER BY a.slot_date, a.start_secs, a.seq
 """
+
+
+TABLE_OCCUPANCY_SQL = f"""
+WITH RECURSIVE o AS (SELECT * FROM {ORDERS} x WHERE table_id IS NOT NULL AND order_type = 'dine-in'
+                     AND table_id IN (SELECT id FROM dining_tables)),
+ev AS (
+  SELECT table_id, created_at AS t, 1 AS rank, id AS tb, 'placed' AS event, CAST(NULL AS VARCHAR) AS st, id AS oid FROM o
+  UNION ALL
+  SELECT table_id, updated_at, 2, id, 'closed', NULL, id FROM o WHERE status IN ('paid', 'cancelled') AND updated_at IS NOT NULL
+  UNION ALL
+  SELECT subject_id, ts, 3, seq, 'status', status, NULL
+  FROM (SELECT DISTINCT * FROM service_requests WHERE kind = 'table_status') r
+  WHERE subject_id IN (SELECT id FROM dining_tables)),
+k AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY table_id ORDER BY t, rank, tb) AS rn FROM ev),
+s AS (
+  SELECT id AS table_id, CAST(0 AS BIGINT) AS rn, status, current_order_id AS cur, occupied_since AS since,
+         current_waiter_id AS waiter
+  FROM dining_tables
+  UNION ALL
+  SELECT k.table_id, k.rn,
+         CASE WHEN k.event = 'placed' THEN 'occupied'
+              WHEN k.event = 'closed' THEN CASE WHEN s.cur = k.oid THEN 'available' ELSE s.status END
+              WHEN k.st IN ('occupied', 'available', 'reserved', 'cleaning', 'maintenance') THEN k.st
+              ELSE s.status END,
+         CASE WHEN k.event = 'placed' THEN k.oid
+              WHEN k.event = 'closed' THEN CASE WHEN s.cur = k.oid THEN NULL ELSE s.cur END
+              WHEN k.st = 'available' THEN NULL
+              ELSE s.cur END,
+         CASE WHEN k.event = 'placed' THEN k.t
+              WHEN k.event = 'closed' THEN CASE WHEN s.cur = k.oid THEN NULL ELSE s.since END
+              WHEN k.st = 'occupied' THEN k.t
+              WHEN k.st = 'available' THEN NULL
+              ELSE s.since END,
+         s.waiter
+  FROM s JOIN k ON k.table_id = s.table_id AND k.rn = s.rn + 1),
+last AS (SELECT table_id, MAX(rn) AS rn FROM s GROUP BY 1)
+SELECT s.table_id, s.status, s.cur AS current_order_id, s.since AS occupied_since, s.waiter AS current_waiter_id
+FROM s JOIN last USING (table_id, rn)
+"""

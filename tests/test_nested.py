@@ -75,3 +75,7 @@ def _fold_cases():
 def test_fold_restatements(spark, root, duck, case):
     module, name, sql = _fold_cases()[case]
     assert_matches_sql(getattr(module, name)(spark, root), duck, sql)
+
+
+def test_table_occupancy_matches_recursive_sql(spark, root, duck):
+    assert_matches_sql(floor.table_occupancy(spark, root), duck, floor.TABLE_OCCUPANCY_SQL)
