@@ -346,3 +346,25 @@ SELECT u.id,
        COALESCE({ratio_sql("r.rs", "r.rc", 1, "DECIMAL(4,1)")}, 0) AS average_rating
 FROM staff_users u LEFT JOIN c ON c.user_id = u.id LEFT JOIN r ON r.user_id = u.id
 """
+
+
+def _metric_sql(name: str, default: str) -> str:
+    path = f"'$.{name}'"
+    number = f"json_type(metrics, {path}) IN ('UBIGINT', 'BIGINT', 'DOUBLE')"
+    return (
+        f"CASE WHEN reason IS NOT NULL THEN NULL "
+        f"WHEN json_valid(metrics) AND {number} THEN CAST(json_extract(metrics, {path}) AS DOUBLE) "
+        f"ELSE {default} END AS {name}"
+    )
+
+
+REVIEW_INGEST_SQL = f"""
+WITH j AS (SELECT r.id, r.metrics,
+                  CASE WHEN u.id IS NULL THEN 'unknown_user'
+                       WHEN r.rating IS NULL OR r.rating NOT BETWEEN 1 AND 5 THEN 'rating' END AS reason
+           FROM staff_reviews r LEFT JOIN staff_users u ON u.id = r.user_id)
+SELECT id, reason IS NULL AS accepted, reason AS reject_reason,
+       {_metric_sql("orders_processed", "0.0")}, {_metric_sql("sales_amount", "0.0")},
+       {_metric_sql("customer_rating", "0.0")}, {_metric_sql("attendance_percentage", "100.0")}
+FROM j
+"""

@@ -79,3 +79,9 @@ def test_fold_restatements(spark, root, duck, case):
 
 def test_table_occupancy_matches_recursive_sql(spark, root, duck):
     assert_matches_sql(floor.table_occupancy(spark, root), duck, floor.TABLE_OCCUPANCY_SQL)
+
+
+def test_review_ingest_matches_sql(spark, root, duck):
+    from tablewise.plans import workforce
+
+    assert_matches_sql(workforce.review_ingest(spark, root), duck, workforce.REVIEW_INGEST_SQL)
