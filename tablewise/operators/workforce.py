@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -15,25 +15,6 @@ from pyspark.sql.types import (
 from tablewise.functions.domain import ROLE_NAMES, is_blank, role_name, weekday_name
 from tablewise.functions.money import average, sum_money, zero
 from tablewise.operators.folds import Fold, ordered_fold
-from tablewise.operators.sequence import next_value, previous_value
-
-
-def punch_outcomes(punches: DataFrame) -> DataFrame:
-    """Accept or reject every clock punch of a user in ``(ts, seq)`` order.
-
-    After any punch the user's state is fixed by that punch's kind: a clock-in,
-    accepted or refused, leaves a shift open, and a clock-out leaves none open.
-    So a punch is accepted exactly when its kind differs from the previous
-    punch's kind (a user starts with no open shift), which a ``lag`` over the
-    user's ordered punches decides without a sequential fold.  The lag runs
-    per user and day (see :mod:`tablewise.operators.sequence`), so a user with
-    a huge punch history is spread over many tasks.
-    """
-    base = punches.select(F.col("subject_id").alias("user_id"), "seq", "ts", "kind")
-    with_prev = previous_value(base, ["user_id"], F.to_date("ts"), ["ts", "seq"], "kind", "_prev")
-    return with_prev.withColumn(
-        "accepted", F.col("kind") != F.coalesce(F.col("_prev"), F.lit("clock_out"))
-    ).drop("_prev")
 
 
 def hours_between(start, end):
@@ -42,35 +23,62 @@ def hours_between(start, end):
     return F.round(micros / F.lit(3600000000).cast("decimal(20,0)"), 2).cast("decimal(10,2)")
 
 
-def pair_shifts(punches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Shifts from clock punches, and the refused punches with their reason.
+def punch_outcomes(punches: DataFrame) -> DataFrame:
+    """Judge every clock punch of a user in ``(ts, seq)`` order, and find each one's next clock-out.
 
-    Accepted punches alternate in, out, in, out per user, so each accepted
-    clock-in is closed by the next accepted punch when that is a clock-out.
+    After any punch the user's state is fixed by that punch's kind: a clock-in,
+    accepted or refused, leaves a shift open, and a clock-out leaves none open.
+    So a punch is accepted exactly when its kind differs from the previous
+    punch's kind (a user starts with no open shift), and an accepted clock-in
+    is closed by the first clock-out after it.  Both are neighbour lookups, not
+    a sequential fold.
+
+    Each user's punches are split by day: the windows run per user and day,
+    and the first and last punch of a day are completed from a one-row-per-
+    user-and-day edge table (the previous day's last kind, the next day's
+    first clock-out), so a user with a huge history is spread over many tasks.
     """
-    outcomes = punch_outcomes(punches)
-    accepted = next_value(
-        outcomes.where("accepted").withColumn("_punch", F.struct("kind", "ts")),
-        ["user_id"],
-        F.to_date("ts"),
-        ["ts", "seq"],
-        "_punch",
-        "_next",
-    ).select(
+    base = punches.select(
+        F.col("subject_id").alias("user_id"), "seq", "ts", "kind", F.to_date("ts").alias("_day")
+    )
+    out_at = F.when(F.col("kind") == "clock_out", F.struct("ts", "seq"))
+    edges = base.groupBy("user_id", "_day").agg(
+        F.max_by("kind", F.struct("ts", "seq")).alias("_last_kind"),
+        F.min(out_at).alias("_first_out"),
+    )
+    by_day = Window.partitionBy("user_id").orderBy("_day")
+    later_days = Window.partitionBy("user_id").orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    carry = edges.select(
         "user_id",
-        "seq",
-        "ts",
-        "kind",
-        F.col("_next.kind").alias("next_kind"),
-        F.col("_next.ts").alias("next_ts"),
+        "_day",
+        F.lag("_last_kind").over(by_day).alias("_prev_day_kind"),
+        F.last("_first_out", ignorenulls=True).over(later_days).alias("_next_day_out"),
+    )
+    in_day = Window.partitionBy("user_id", "_day").orderBy("ts", "seq")
+    later_in_day = (
+        Window.partitionBy("user_id", "_day")
+        .orderBy(F.desc("ts"), F.desc("seq"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    prev = F.coalesce(F.lag("kind").over(in_day), F.col("_prev_day_kind"), F.lit("clock_out"))
+    next_out = F.coalesce(F.last(out_at, ignorenulls=True).over(later_in_day), F.col("_next_day_out"))
+    return (
+        base.join(carry, ["user_id", "_day"])
+        .select("user_id", "seq", "ts", "kind", (F.col("kind") != prev).alias("accepted"), next_out.alias("_next_out"))
     )
-    closing = F.coalesce(F.col("next_kind") == "clock_out", F.lit(False))
-    shifts = accepted.where(F.col("kind") == "clock_in").select(
+
+
+def pair_shifts(punches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Shifts from clock punches, and the refused punches with their reason."""
+    outcomes = punch_outcomes(punches)
+    closing = F.col("_next_out").isNotNull()
+    close_at = F.col("_next_out.ts")
+    shifts = outcomes.where(F.col("accepted") & (F.col("kind") == "clock_in")).select(
         "user_id",
         F.col("seq").alias("clock_in_seq"),
         F.col("ts").alias("clock_in"),
-        F.when(closing, F.col("next_ts")).alias("clock_out"),
-        F.when(closing, hours_between(F.col("ts"), F.col("next_ts"))).alias("total_hours"),
+        F.when(closing, close_at).alias("clock_out"),
+        F.when(closing, hours_between(F.col("ts"), close_at)).alias("total_hours"),
         F.when(closing, F.lit("completed")).otherwise(F.lit("active")).alias("status"),
     )
     rejected = outcomes.where(~F.col("accepted")).select(
