@@ -4,7 +4,8 @@ Tables are immutable snapshots: a job never overwrites its own input.  Each run
 writes under ``<workspace>/<dataset>/<run label>/`` and later runs find the
 newest complete snapshot by listing that folder.  The workspace is the shared
 folder the cluster names in ``tablewise.workspace`` or, failing that, in
-``spark.checkpoint.dir``; executors and the driver must all see it.
+``spark.checkpoint.dir`` or the SQL warehouse (``spark.sql.warehouse.dir``);
+executors and the driver must all see it.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ def workspace(spark: SparkSession) -> str:
     checkpoint = spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return checkpoint.rstrip("/") + "/tablewise"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if warehouse:
+        return warehouse.rstrip("/") + "/tablewise"
     raise RuntimeError(
         f"set {WORKSPACE_CONF} or spark.checkpoint.dir to a folder shared by the cluster"
     )
