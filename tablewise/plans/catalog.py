@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewise.operators import catalog
 from tablewise.plans._sql import pct_sql
-from tablewise.sources.store import new_snapshot_path, write_parquet
+from tablewise.sources.store import new_snapshot_path, read_csv, write_csv, write_parquet
 from tablewise.sources.tables import Venue
 
 # ---------------------------------------------------------------- menu
@@ -297,9 +297,9 @@ def export_inventory_csv(spark: SparkSession, root: str, limit: int | None = Non
     if limit:
         rows = rows.limit(limit)
     path = new_snapshot_path(spark, f"{v.scope}/inventory_export")
-    rows.write.mode("errorifexists").option("header", True).csv(path)
+    write_csv(rows, path)
     schema = ", ".join(f"`{c}` string" for c in rows.columns)
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return read_csv(spark, schema, path)
 
 
 def export_menu_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -317,9 +317,9 @@ def export_menu_csv(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.coalesce(prep, F.lit(0)) == 0, F.lit("")).otherwise(prep.cast("string")).alias("Prep Time"),
     )
     path = new_snapshot_path(spark, f"{v.scope}/menu_export")
-    rows.write.mode("errorifexists").option("header", True).option("emptyValue", "").csv(path)
+    write_csv(rows, path)
     schema = ", ".join(f"`{c}` string" for c in rows.columns)
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return read_csv(spark, schema, path)
 
 
 INVENTORY_HEALTH_SQL = f"""
@@ -369,3 +369,21 @@ UNION ALL
 SELECT seq, subject_id, FALSE, 'unknown_item', NULL, NULL, NULL FROM q
 WHERE subject_id NOT IN (SELECT id FROM inventory)
 """
+
+
+EXPORT_MENU_CSV_SQL = """
+SELECT category_name AS "Category", name AS "Item Name", CAST(price AS VARCHAR) AS "Price", CAST(cost AS VARCHAR) AS "Cost",
+       CASE WHEN COALESCE(is_available, FALSE) THEN 'Active' ELSE 'Inactive' END AS "Status",
+       CASE WHEN COALESCE(is_vegetarian, FALSE) THEN 'Yes' ELSE 'No' END AS "Vegetarian",
+       CASE WHEN COALESCE(is_spicy, FALSE) THEN 'Yes' ELSE 'No' END AS "Spicy",
+       CASE WHEN COALESCE(preparation_time, 0) = 0 THEN NULL ELSE CAST(preparation_time AS VARCHAR) END AS "Prep Time"
+FROM menu_items
+"""
+
+EXPORT_INVENTORY_CSV_SQL = """
+SELECT item_name AS "Item Name", CAST(quantity AS VARCHAR) AS "Quantity", unit AS "Unit",
+       CAST(unit_cost AS VARCHAR) AS "Unit Cost",
+       CAST(CAST(quantity * COALESCE(unit_cost, 0) AS DECIMAL(18,2)) AS VARCHAR) AS "Total Value",
+       CASE WHEN quantity <= COALESCE(reorder_level, 0) THEN 'Low Stock' ELSE 'Good' END AS "Status"
+FROM inventory
+"""

@@ -90,3 +90,23 @@ def apply_guest_patches(spark: SparkSession, root: str, patches: DataFrame) -> D
 LOAD_CHECK_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, COUNT(*) AS record_count FROM {name}" for name in VENUE_TABLES
 )
+
+
+ACTIVITY_LOG_ROWS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM service_requests
+           WHERE kind IN ('clock_in', 'clock_out', 'order_status', 'table_status', 'stock_add', 'stock_subtract', 'schedule'))
+SELECT CASE WHEN kind IN ('clock_in', 'clock_out') THEN subject_id ELSE actor_id END AS user_id,
+       CASE kind WHEN 'clock_in' THEN 'LOGIN' WHEN 'clock_out' THEN 'LOGOUT' WHEN 'order_status' THEN 'UPDATE_ORDER_STATUS'
+                 WHEN 'table_status' THEN 'UPDATE_TABLE_STATUS' WHEN 'schedule' THEN 'CREATE_SCHEDULE'
+                 ELSE 'UPDATE_INVENTORY' END AS action,
+       CASE kind WHEN 'clock_in' THEN 'user' WHEN 'clock_out' THEN 'user' WHEN 'order_status' THEN 'order'
+                 WHEN 'table_status' THEN 'table' WHEN 'schedule' THEN 'user' ELSE 'inventory' END AS entity_type,
+       subject_id AS entity_id,
+       '{"seq":' || CAST(seq AS VARCHAR)
+         || CASE WHEN status IS NOT NULL THEN ',"status":' || CAST(to_json(status) AS VARCHAR) ELSE '' END
+         || CASE WHEN quantity IS NOT NULL THEN ',"quantity":' || CAST(quantity AS VARCHAR) ELSE '' END
+         || CASE WHEN day_of_week IS NOT NULL THEN ',"day_of_week":' || CAST(day_of_week AS VARCHAR) ELSE '' END
+         || '}' AS details,
+       ts AS created_at
+FROM r
+"""

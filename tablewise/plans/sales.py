@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablewise.functions.domain import day_range
 from tablewise.operators import sales
 from tablewise.plans._sql import LINES, ORDERS, avg_sql, pct_sql
-from tablewise.sources.store import new_snapshot_path
+from tablewise.sources.store import new_snapshot_path, read_csv, write_csv
 from tablewise.sources.tables import Venue
 
 
@@ -269,8 +269,8 @@ def export_sales_csv(spark: SparkSession, root: str, start: str = "2024-01-01",
     v = Venue(spark, root)
     rows = sales.sales_export_rows(v.orders_where(day_range(F.col("created_at"), start, end)), start, end)
     path = new_snapshot_path(spark, "sales_export")
-    rows.coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
-    return spark.read.schema("Date string, Orders bigint, Revenue string").option("header", True).csv(path)
+    write_csv(rows.coalesce(1), path)
+    return read_csv(spark, "Date string, Orders bigint, Revenue string", path)
 
 
 EXPORT_SALES_CSV_SQL = f"""

@@ -64,6 +64,34 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return path
 
 
+def write_csv(df: DataFrame, path: str) -> str:
+    """Write ``df`` as CSV with a header to a fresh ``path``, keeping every value exactly.
+
+    Spark's CSV writer trims leading and trailing white space by default;
+    exports keep it, since names such as `` Desserts`` are data.
+    """
+    (
+        df.write.mode("errorifexists")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    return path
+
+
+def read_csv(spark: SparkSession, schema, path: str) -> DataFrame:
+    """Read a CSV export written by :func:`write_csv` back with its schema."""
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -85,3 +85,13 @@ def test_review_ingest_matches_sql(spark, root, duck):
     from tablewise.plans import workforce
 
     assert_matches_sql(workforce.review_ingest(spark, root), duck, workforce.REVIEW_INGEST_SQL)
+
+
+@pytest.mark.parametrize("name", ["export_menu_csv", "export_inventory_csv"])
+def test_csv_exports_keep_values_exactly(spark, root, duck, name):
+    sql = {"export_menu_csv": catalog.EXPORT_MENU_CSV_SQL, "export_inventory_csv": catalog.EXPORT_INVENTORY_CSV_SQL}[name]
+    assert_matches_sql(getattr(catalog, name)(spark, root), duck, sql)
+
+
+def test_audit_rows_match_sql(spark, root, duck):
+    assert_matches_sql(maintenance.activity_log_rows(spark, root), duck, maintenance.ACTIVITY_LOG_ROWS_SQL)
