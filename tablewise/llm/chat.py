@@ -1,6 +1,6 @@
 """Render conversations as training text with a loss mask aligned to tokens.
 
-A turn is ``### Role: text </turn>`` on its own line.  Inside roles and texts,
+A turn is ``### role: text </turn>`` on its own line.  Inside roles and texts,
 characters that could start a control string are escaped with a backslash, so
 :func:`read_turns` gives back exactly what went in.  A conversation is rendered
 and encoded once; the sorted spans of its assistant texts are then intersected
@@ -36,7 +36,7 @@ def render(turns: list[tuple[str | None, str | None]]) -> tuple[str, list[tuple[
     """The conversation as one text, and the character spans of its assistant texts."""
     parts, spans, at = [], [], 0
     for role, text in turns:
-        head = START + _CONTROL_IN_ROLE.sub(r"\\\g<0>", (role or "").capitalize() if role == LEARNED_ROLE else role or "") + MIDDLE
+        head = START + _CONTROL_IN_ROLE.sub(r"\\\g<0>", role or "") + MIDDLE
         body = _CONTROL.sub(r"\\\g<0>", text or "")
         if role == LEARNED_ROLE and body:
             spans.append((at + len(head), at + len(head) + len(body)))
@@ -47,8 +47,7 @@ def render(turns: list[tuple[str | None, str | None]]) -> tuple[str, list[tuple[
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:
     """Roles and texts of a rendered conversation, unescaped."""
-    turns = [(unescape(m[1]), unescape(m[2])) for m in _TURN.finditer(formatted)]
-    return [(LEARNED_ROLE if role == LEARNED_ROLE.capitalize() else role, text) for role, text in turns]
+    return [(unescape(m[1]), unescape(m[2])) for m in _TURN.finditer(formatted)]
 
 
 def learned_spans(tokens: np.ndarray, turns: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:

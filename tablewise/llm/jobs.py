@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewise.llm.chat import format_conversations, read_conversations
 from tablewise.llm.exact_copies import mark_copies
+from tablewise.llm.language import fit_language_model, identify_language
+from tablewise.llm.near_copies import near_copy_groups
 from tablewise.llm.packing import cut_documents, pack_pieces
+from tablewise.llm.quality import fit_quality_model, score_quality
 from tablewise.llm.trie_bpe import decode_ids, encode_texts
 
 
@@ -14,6 +18,11 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """The fold of a document: a checksum of its id, so that a document never changes sides."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 2048 tokens.
 
@@ -34,3 +43,36 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def document_copies(spark: SparkSession, root: str) -> DataFrame:
     """For every document, the one that stays of those with the same text."""
     return mark_copies(_table(spark, root, "documents"))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 80 % of their two-word shingles, and the one kept of each."""
+    return near_copy_groups(_table(spark, root, "documents"), words=2, percent=80)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from the labelled documents of four folds in five."""
+    docs = _table(spark, root, "documents").select("doc_id", "text", "lang", (_fold(5) == 0).alias("held_out"))
+    model = fit_language_model(docs.where("not held_out"))
+    return identify_language(docs.drop("lang"), model).drop("text")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of every document, learned from the labels of three folds in four."""
+    docs = _table(spark, root, "documents").select("doc_id", "text", (_fold(4) == 2).alias("held_out"))
+    labels = _table(spark, root, "labels").select("doc_id", F.col("quality").alias("label")).where(_fold(4) != 2)
+    return score_quality(docs, fit_quality_model(docs, labels)).drop("text")
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """What formatted conversations hold, read back from them: turns and learned text as digests."""
+    read = read_conversations(format_conversations(turns))
+    turn_text = F.concat_ws("", F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(turn_text, 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )

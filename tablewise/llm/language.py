@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DOCUMENTS_PER_LANGUAGE = 2000
-MODEL_WORDS = 150_000
+MODEL_WORDS = 60_000
 LONGEST_GROUP = 5
 UNKNOWN = "und"
 
@@ -64,6 +64,16 @@ class LanguageModel:
         return [0.0] * len(self.languages)
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts: dict[str, Counter] = defaultdict(Counter)
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
+            counts[lang].update(_WORD.findall(text.as_py().lower()))
+        found = [(lang, word, n) for lang, words in counts.items() for word, n in words.items()]
+        if found:
+            yield pa.record_batch([pa.array(column) for column in zip(*found)], ["lang", "word", "n"])
+
+
 def fit_language_model(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE, most_words: int = MODEL_WORDS) -> LanguageModel:
     """Learn from rows of (doc_id, text, lang); rows without text or lang are passed over.
 
@@ -74,8 +84,8 @@ def fit_language_model(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LA
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = rows.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
     chosen = F.broadcast(chosen.select("doc_id").distinct())  # at most per_language ids for each language
-    words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)))
-    counts = rows.join(chosen, "doc_id", "left_semi").select("lang", words.alias("word")).groupBy("lang", "word").count()
+    counts = rows.join(chosen, "doc_id", "left_semi").select("lang", "text").mapInArrow(_count_words, "lang string, word string, n long")
+    counts = counts.groupBy("lang", "word").agg(F.sum("n").alias("count"))
     return LanguageModel([tuple(r) for r in counts.orderBy(F.desc("count"), "lang", "word").limit(most_words).collect()])
 
 
@@ -103,7 +113,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
                 total = np.zeros(len(known.languages))
                 for at in range(0, len(words), 100_000):
                     part = words[at : at + 100_000]
-                    new = set(part) - places.keys()
+                    new = [w for w in set(part) if w not in places]
                     if len(places) + len(new) > len(rates):
                         places.clear()
                         new = set(part)
