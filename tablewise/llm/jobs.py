@@ -12,6 +12,7 @@ from tablewise.llm.near_copies import near_copy_groups
 from tablewise.llm.packing import cut_documents, pack_pieces
 from tablewise.llm.quality import fit_quality_model, score_quality
 from tablewise.llm.trie_bpe import decode_ids, encode_texts
+from tablewise.llm.vector_links import link_vectors
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -50,6 +51,11 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
     return near_copy_groups(_table(spark, root, "documents"), words=2, percent=80)
 
 
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Vectors of one label with a cosine of at least 0.93: links, groups, and the one kept of each."""
+    return link_vectors(_table(spark, root, "embeddings"), cosine=0.93)
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, learned from the labelled documents of four folds in five."""
     docs = _table(spark, root, "documents").select("doc_id", "text", "lang", (_fold(5) == 0).alias("held_out"))

@@ -25,7 +25,8 @@ from tablewise.llm.storage import materialize
 TREES = 10
 FIRST_DEPTH = 4
 LAST_DEPTH = 10
-NODE_DOCUMENTS = 256
+NODE_DOCUMENTS = 1024
+NODE_SHINGLES = 2_000_000
 
 
 def _describe(words: int):
@@ -58,8 +59,8 @@ def _branches(percent: int) -> Column:
 
 def _grow(rows: DataFrame, levels: int, percent: int) -> DataFrame:
     for _ in range(levels):
-        rows = rows.select("id", "tokens", _branches(percent).alias("node"))
-    return rows.select("id", "node").distinct()
+        rows = rows.select("id", "n_shingles", "tokens", _branches(percent).alias("node"))
+    return rows.select("id", "n_shingles", "node")
 
 
 def _link_groups(words: int, percent: int):
@@ -90,18 +91,19 @@ def _compare(groups: DataFrame, texts: DataFrame, words: int, percent: int) -> D
 
 def _node_groups(tokens: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Nodes to compare as (group, id): small ones, and those still large at the last depth."""
-    roots = tokens.select("id", "tokens", F.explode(F.array(*(F.xxhash64(F.lit(f"tree {t}")) for t in range(TREES)))).alias("node"))
+    fits = F.expr(f"n = 2 or n <= {NODE_DOCUMENTS} and weight <= {NODE_SHINGLES}")
+    roots = tokens.select("id", "n_shingles", "tokens", F.explode(F.array(*(F.xxhash64(F.lit(f"tree {t}")) for t in range(TREES)))).alias("node"))
     level, small, large = _grow(roots, FIRST_DEPTH, percent), [], None
     for depth in range(FIRST_DEPTH, LAST_DEPTH + 1, 2):
         level = materialize(level, "level")
-        sizes = level.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("least"), F.bit_xor(F.xxhash64("id")).alias("members")).where("n > 1")
+        sizes = level.groupBy("node").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("weight"), F.min("id").alias("least"), F.sum(F.xxhash64("id") % 2**40).alias("members"))
         # Trees find the same documents again and again: of nodes with the same members one is enough.
-        sizes = materialize(sizes.groupBy("n", "least", "members").agg(F.min("node").alias("node")), "nodes")
-        small.append(level.join(sizes.where(F.col("n") <= NODE_DOCUMENTS), "node").select(F.col("node").alias("group"), "id"))
-        large = level.join(sizes.where(F.col("n") > NODE_DOCUMENTS), "node").select("node", "id", "n", "least")
-        if depth == LAST_DEPTH or sizes.where(F.col("n") > NODE_DOCUMENTS).isEmpty():
+        sizes = materialize(sizes.where("n > 1").groupBy("n", "weight", "least", "members").agg(F.min("node").alias("node")), "nodes")
+        small.append(level.join(sizes.where(fits), "node").select(F.col("node").alias("group"), "id"))
+        large = level.join(sizes.where(~fits), "node").select("node", "id", "n", "weight", "least")
+        if depth == LAST_DEPTH or sizes.where(~fits).isEmpty():
             break
-        level = _grow(large.join(tokens, "id"), 2, percent)
+        level = _grow(large.select("node", "id").join(tokens, "id"), 2, percent)
     groups = small[0]
     for more in small[1:]:
         groups = groups.union(more)
@@ -109,7 +111,7 @@ def _node_groups(tokens: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]
 
 
 def _blocks(large: DataFrame) -> DataFrame:
-    return large.withColumn("blocks", F.ceil(F.col("n") / (NODE_DOCUMENTS // 2))).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    return large.withColumn("blocks", F.ceil(F.greatest(F.col("n") / (NODE_DOCUMENTS // 2), F.col("weight") / (NODE_SHINGLES // 2)))).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
 
 
 def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -125,9 +127,9 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = materialize(texts.mapInArrow(_describe(words), "doc_id long, n_shingles long, digest binary, tokens array<int>"), "sets")
-    classes = sets.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("tokens").alias("tokens"))
+    classes = sets.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens"))
     classes = materialize(classes.where("id is not null"), "classes")
-    tokens = classes.select("id", "tokens").dropDuplicates(["id"])
+    tokens = classes.select("id", "n_shingles", "tokens").dropDuplicates(["id"])
     texts = texts.withColumnRenamed("doc_id", "id").where("id is not null")
 
     groups, large = _node_groups(tokens, percent)
