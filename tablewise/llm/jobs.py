@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tablewise.llm.chat import format_conversations, read_conversations
 from tablewise.llm.exact_copies import mark_copies
 from tablewise.llm.language import fit_language_model, identify_language
+from tablewise.llm.language_model import score_texts
 from tablewise.llm.near_copies import near_copy_groups
 from tablewise.llm.packing import cut_documents, pack_pieces
 from tablewise.llm.quality import fit_quality_model, score_quality
+from tablewise.llm.repeats import remove_repeats
 from tablewise.llm.trie_bpe import decode_ids, encode_texts
 from tablewise.llm.vector_links import link_vectors
 
@@ -51,6 +53,18 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
     return near_copy_groups(_table(spark, root, "documents"), words=2, percent=80)
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats 100 bytes that start earlier, and a digest of the rest."""
+    found = remove_repeats(_table(spark, root, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Vectors of one label with a cosine of at least 0.93: links, groups, and the one kept of each."""
     return link_vectors(_table(spark, root, "embeddings"), cosine=0.93)
@@ -63,6 +77,12 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return identify_language(docs.drop("lang"), model).drop("text")
 
 
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is under a language model learned from four folds in five."""
+    scored = score_texts(_table(spark, root, "documents"), learn=_fold(5) != 1)
+    return scored.withColumn("held_out", _fold(5) == 1)
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """The quality of every document, learned from the labels of three folds in four."""
     docs = _table(spark, root, "documents").select("doc_id", "text", (_fold(4) == 2).alias("held_out"))

@@ -89,15 +89,17 @@ def fit_language_model(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LA
     return LanguageModel([tuple(r) for r in counts.orderBy(F.desc("count"), "lang", "word").limit(most_words).collect()])
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1) for every whole text; columns of these names are replaced.
+def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text", names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """Add the language and a score (0 to 1) of every whole text as columns ``names``.
+
+    Columns that already have these names are replaced.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text when
     the model knows no language.  The score is the chosen language's share after
     weighing the average evidence of the words.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop(*names)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
@@ -123,7 +125,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
                     total += rates[[places[w] for w in part]].sum(axis=0, dtype=np.float64)
                 weight = np.exp((total - total.max()) / math.sqrt(len(words)))
                 languages.append(known.languages[int(total.argmax())]), scores.append(float(weight.max() / weight.sum()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(languages, pa.string()), pa.array(scores, pa.float64())], [*batch.schema.names, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(languages, pa.string()), pa.array(scores, pa.float64())], [*batch.schema.names, *names])
 
-    schema = T.StructType([*docs.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    schema = T.StructType([*docs.schema.fields, T.StructField(names[0], T.StringType()), T.StructField(names[1], T.DoubleType())])
     return docs.mapInArrow(identify, schema)
