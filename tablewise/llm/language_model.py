@@ -78,6 +78,11 @@ def _deal_tokens(buckets: int):
     return deal
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """Rows one at a time: each is large."""
+    return (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows))
+
+
 _PARTS = ("ids", "learn", "words", "runs", "before", "doc")
 
 
@@ -94,19 +99,27 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.struct([(n, pa.binary()) for n in _PARTS])
 
     def row() -> pa.RecordBatch:
-        words, before = [], []
-        for part in parts:
+        known = np.unique(np.concatenate([np.frombuffer(p["words"], np.uint64) for p in parts]))
+        cells, counts = [], []
+        for part in parts:  # counted part by part, so that tokens needn't be held all at once
             _, learn, word, context, doc = _tokens(part)
-            words.append(word[learn[doc]]), before.append(context[learn[doc]])
-        known, code = np.unique(np.concatenate(words), return_inverse=True)
-        cells, counts = np.unique(code * CONTEXTS + np.concatenate(before), return_counts=True)
+            learned = learn[doc]
+            found = np.unique(np.searchsorted(known, word[learned]) * CONTEXTS + context[learned], return_counts=True)
+            cells.append(found[0]), counts.append(found[1])
+        cells, counts = np.concatenate(cells), np.concatenate(counts)
+        order = np.argsort(cells)
+        cells, counts = cells[order], counts[order]
+        new = np.flatnonzero(np.diff(cells, prepend=-1))
+        cells, counts = cells[new], np.add.reduceat(counts, new) if len(new) else counts
+        used, code = np.unique(cells // CONTEXTS, return_inverse=True)
+        known, cells = known[used], code * CONTEXTS + cells % CONTEXTS
         return pa.record_batch(
             [pa.array([bucket], pa.int32()), pa.array([known.tobytes()], pa.binary()), pa.array([cells.astype(np.int64).tobytes()], pa.binary()), pa.array([counts.astype(np.int64).tobytes()], pa.binary()), pa.array([parts], pa.list_(kind))],
             ["bucket", "known", "cells", "counts", "parts"],
         )
 
     for batch in batches:
-        for part in batch.to_pylist():
+        for part in _rows(batch):
             own = part.pop("bucket")
             if own != bucket and parts:
                 yield row()
@@ -181,7 +194,7 @@ def _sweep(totals: list[Totals], words: int):
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 seating = Seating(row, words=words)
                 for number, last in enumerate(totals):
                     seating.sweep(last, number)
@@ -203,7 +216,7 @@ def _score(totals: list[Totals], customers: np.ndarray, words: int):
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 seating = Seating(row, words=words)
                 size, samples = len(seating.known), 0
                 seen, passed, parents = np.zeros(len(seating.cells)), np.zeros(CONTEXTS), []
@@ -246,7 +259,7 @@ def score_texts(docs: DataFrame, learn: Column, buckets: int | None = None) -> D
     Perplexity is 10 to the power -score / n_tokens.
     """
     spark = docs.sparkSession
-    buckets = buckets or max(12, int(spark.conf.get("spark.sql.shuffle.partitions")) // 2)
+    buckets = buckets or max(16, int(spark.conf.get("spark.sql.shuffle.partitions")) * 5 // 4)
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text", learn.alias("learn"))
     binary = ", ".join(f"{n} binary" for n in _PARTS)
     dealt = rows.mapInArrow(_deal_tokens(buckets), f"bucket int, {binary}").repartition(buckets, "bucket").sortWithinPartitions("bucket")
