@@ -25,7 +25,7 @@ from tablewise.llm.storage import materialize
 TREES = 10
 FIRST_DEPTH = 4
 LAST_DEPTH = 10
-NODE_DOCUMENTS = 1024
+NODE_DOCUMENTS = 4096
 NODE_SHINGLES = 2_000_000
 
 
