@@ -93,40 +93,34 @@ def _tokens(part: dict) -> tuple[np.ndarray, ...]:
     return ids, learn, np.repeat(words, runs), before, doc
 
 
+_COUNTS = ("known", "cells", "counts")
+
+
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per bucket: its tokens as they came, and the counts of its learned words by context."""
-    bucket, parts = None, []
-    kind = pa.struct([(n, pa.binary()) for n in _PARTS])
+    """One row per bucket: the counts of its learned words by context."""
+    bucket, held = None, []
 
     def row() -> pa.RecordBatch:
-        known = np.unique(np.concatenate([np.frombuffer(p["words"], np.uint64) for p in parts]))
-        cells, counts = [], []
-        for part in parts:  # counted part by part, so that tokens needn't be held all at once
-            _, learn, word, context, doc = _tokens(part)
-            learned = learn[doc]
-            found = np.unique(np.searchsorted(known, word[learned]) * CONTEXTS + context[learned], return_counts=True)
-            cells.append(found[0]), counts.append(found[1])
-        cells, counts = np.concatenate(cells), np.concatenate(counts)
+        words, context, n = (np.concatenate(column) for column in zip(*held))
+        known, code = np.unique(words, return_inverse=True)
+        cells = code * CONTEXTS + context
         order = np.argsort(cells)
-        cells, counts = cells[order], counts[order]
-        new = np.flatnonzero(np.diff(cells, prepend=-1))
-        cells, counts = cells[new], np.add.reduceat(counts, new) if len(new) else counts
-        used, code = np.unique(cells // CONTEXTS, return_inverse=True)
-        known, cells = known[used], code * CONTEXTS + cells % CONTEXTS
-        return pa.record_batch(
-            [pa.array([bucket], pa.int32()), pa.array([known.tobytes()], pa.binary()), pa.array([cells.astype(np.int64).tobytes()], pa.binary()), pa.array([counts.astype(np.int64).tobytes()], pa.binary()), pa.array([parts], pa.list_(kind))],
-            ["bucket", "known", "cells", "counts", "parts"],
-        )
+        new = np.flatnonzero(np.diff(cells[order], prepend=-1))
+        cells, n = cells[order][new], np.add.reduceat(n[order], new) if len(new) else n
+        return pa.record_batch([pa.array([bucket], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in (known, cells.astype(np.int64), n.astype(np.int64)))], ["bucket", *_COUNTS])
 
     for batch in batches:
         for part in _rows(batch):
-            own = part.pop("bucket")
-            if own != bucket and parts:
+            if part["bucket"] != bucket and held:
                 yield row()
-                parts = []
-            bucket = own
-            parts.append(part)
-    if parts:
+                held = []
+            bucket = part["bucket"]
+            _, learn, _, context, doc = _tokens(part)
+            words, runs = np.frombuffer(part["words"], np.uint64), np.frombuffer(part["runs"], np.uint32)
+            learned = learn[doc]
+            pairs, n = np.unique((np.repeat(np.arange(len(words)), runs) * CONTEXTS + context)[learned], return_counts=True)
+            held.append((words[pairs // CONTEXTS], pairs % CONTEXTS, n))
+    if held:
         yield row()
 
 
@@ -214,36 +208,40 @@ def _sweep(totals: list[Totals], words: int):
 def _score(totals: list[Totals], customers: np.ndarray, words: int):
     """Log probabilities of the tokens of each document that are in a bucket."""
 
+    def seated(row: dict) -> tuple:
+        seating = Seating(row, words=words)
+        seen, parents = np.zeros(len(seating.cells)), []
+        for number, last in enumerate(totals[:-1]):
+            seating.sweep(last, number)
+            if number >= BURN_IN or number == len(totals) - 2:
+                now = totals[number + 1]
+                known, unknown = seating.parent(now)
+                seen += seating.counts - CONTEXT.discount * seating.tables
+                passed = (CONTEXT.strength + CONTEXT.discount * now.tables) / (CONTEXT.strength + customers)
+                parents.append((passed, np.r_[known, unknown]))
+        seen /= len(parents) * (CONTEXT.strength + customers[seating.context])
+        base = np.log10(np.r_[np.bincount(seating.word, seating.counts, len(seating.known)), 0] + 0.5)
+        return seating.known, seating.cells, seen, parents, base
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in _rows(batch):
-                seating = Seating(row, words=words)
-                size, samples = len(seating.known), 0
-                seen, passed, parents = np.zeros(len(seating.cells)), np.zeros(CONTEXTS), []
-                for number, last in enumerate(totals[:-1]):
-                    seating.sweep(last, number)
-                    if number >= BURN_IN or number == len(totals) - 2:
-                        now, samples = totals[number + 1], samples + 1
-                        known, unknown = seating.parent(now)
-                        seen += seating.counts - CONTEXT.discount * seating.tables
-                        passed = (CONTEXT.strength + CONTEXT.discount * now.tables) / (CONTEXT.strength + customers)
-                        parents.append((passed, np.r_[known, unknown]))
-                seen /= samples * (CONTEXT.strength + customers[seating.context])
-                learned = np.bincount(seating.word, seating.counts, size)
-                base = np.log10(np.r_[learned, 0] + 0.5)
-                for part in row["parts"]:
-                    ids, _, word, context, doc = _tokens(part)
-                    code = np.searchsorted(seating.known, word)
-                    code[code < size] = np.where(seating.known[code[code < size]] == word[code < size], code[code < size], size) if size else size
-                    chance = sum(share[context] * parent[code] for share, parent in parents) / samples
-                    if len(seating.cells):
-                        cell = code * CONTEXTS + context
-                        at = np.minimum(np.searchsorted(seating.cells, cell), len(seating.cells) - 1)
-                        chance = chance + np.where(seating.cells[at] == cell, seen[at], 0)
-                    sums = [np.bincount(doc, x, len(ids)) for x in (np.log10(chance), base[code], code < size)]
-                    n = np.bincount(doc, minlength=len(ids))
-                    held = n > 0
-                    yield pa.record_batch([pa.array(ids[held]), pa.array(sums[0][held]), pa.array(sums[1][held]), pa.array(sums[2][held].astype(np.int64)), pa.array(n[held])], ["doc_id", "score", "base", "n_known", "n_tokens"])
+                if row["known"] is not None:  # a bucket's counts come before its tokens
+                    known, cells, seen, parents, base = seated(row)
+                    continue
+                ids, _, word, context, doc = _tokens(row)
+                code = np.searchsorted(known, word)
+                if len(known):
+                    code[known[np.minimum(code, len(known) - 1)] != word] = len(known)
+                chance = sum(share[context] * parent[code] for share, parent in parents) / len(parents)
+                if len(cells):
+                    cell = code * CONTEXTS + context
+                    at = np.minimum(np.searchsorted(cells, cell), len(cells) - 1)
+                    chance = chance + np.where(cells[at] == cell, seen[at], 0)
+                sums = [np.bincount(doc, x, len(ids)) for x in (np.log10(chance), base[code], code < len(known))]
+                n = np.bincount(doc, minlength=len(ids))
+                held = n > 0
+                yield pa.record_batch([pa.array(ids[held]), pa.array(sums[0][held]), pa.array(sums[1][held]), pa.array(sums[2][held].astype(np.int64)), pa.array(n[held])], ["doc_id", "score", "base", "n_known", "n_tokens"])
 
     return score
 
@@ -261,15 +259,16 @@ def score_texts(docs: DataFrame, learn: Column, buckets: int | None = None) -> D
     spark = docs.sparkSession
     buckets = buckets or max(16, int(spark.conf.get("spark.sql.shuffle.partitions")) * 5 // 4)
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text", learn.alias("learn"))
-    binary = ", ".join(f"{n} binary" for n in _PARTS)
-    dealt = rows.mapInArrow(_deal_tokens(buckets), f"bucket int, {binary}").repartition(buckets, "bucket").sortWithinPartitions("bucket")
-    struct = ", ".join(f"{n}: binary" for n in _PARTS)
-    dealt = materialize(dealt.mapInArrow(_gather, f"bucket int, known binary, cells binary, counts binary, parts array<struct<{struct}>>"), "tokens")
+    parts = ", ".join(f"{n} binary" for n in _PARTS)
+    counts = ", ".join(f"{n} binary" for n in _COUNTS)
+    dealt = rows.mapInArrow(_deal_tokens(buckets), f"bucket int, {parts}")
+    counted = dealt.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_gather, f"bucket int, {counts}")
+    counted = materialize(counted, "word-counts")
 
     totals: list[Totals] = []
     words, customers = 0, np.zeros(CONTEXTS)
     for _ in range(SWEEPS + 1):
-        sums = dealt.select("bucket", "known", "cells", "counts").mapInArrow(_sweep(totals, words), "context long, tables double, customers double")
+        sums = counted.mapInArrow(_sweep(totals, words), "context long, tables double, customers double")
         found = sums.groupBy("context").agg(F.sum("tables").alias("tables"), F.sum("customers").alias("customers")).toPandas().set_index("context")
         words = int(found["tables"].get(-2, 0))
         parent_tables, found = float(found["tables"].get(-1, 0)), found[found.index >= 0]
@@ -278,7 +277,9 @@ def score_texts(docs: DataFrame, learn: Column, buckets: int | None = None) -> D
         totals.append(Totals(tables, float(tables.sum()), parent_tables))
 
     learned = int(customers.sum())
-    scored = dealt.mapInArrow(_score(totals, customers, words), "doc_id long, score double, base double, n_known long, n_tokens long")
+    # Tokens are dealt once more, each bucket's behind its counts, so they are scored as they come.
+    tokens = counted.unionByName(dealt, allowMissingColumns=True).repartition(buckets, "bucket")
+    scored = tokens.sortWithinPartitions("bucket", F.col("known").isNull()).mapInArrow(_score(totals, customers, words), "doc_id long, score double, base double, n_known long, n_tokens long")
     sums = scored.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")))
     whole = float(np.log10(learned + 0.5 * (words + 1)))
     return sums.select("doc_id", "n_tokens", "n_known", F.lit(learned).cast("long").alias("train_tokens"), (F.col("base") - F.col("n_tokens") * whole).alias("base_score"), "score")
