@@ -239,13 +239,34 @@ def _score(totals: list[Totals], customers: np.ndarray, words: int):
                     at = np.minimum(np.searchsorted(cells, cell), len(cells) - 1)
                     chance = chance + np.where(cells[at] == cell, seen[at], 0)
                 sums = [np.bincount(doc, x, len(ids)) for x in (np.log10(chance), base[code], code < len(known))]
-                n = np.bincount(doc, minlength=len(ids))
-                held = n > 0
-                yield pa.record_batch([pa.array(ids[held]), pa.array(sums[0][held]), pa.array(sums[1][held]), pa.array(sums[2][held].astype(np.int64)), pa.array(n[held])], ["doc_id", "score", "base", "n_known", "n_tokens"])
+                sums.append(np.bincount(doc, minlength=len(ids)))
+                yield pa.record_batch([pa.array([row["ids"]], pa.binary()), pa.array([np.array(sums, np.float64).tobytes()], pa.binary())], ["ids", "sums"])
 
     return score
 
 
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the sums that the buckets return for the same group of documents."""
+
+    def rows(ids: bytes, whole: np.ndarray) -> pa.RecordBatch:
+        score, base, known, tokens = whole.reshape(4, -1)
+        columns = [pa.array(np.frombuffer(ids, np.int64)), pa.array(score), pa.array(base), pa.array(known.astype(np.int64)), pa.array(tokens.astype(np.int64))]
+        return pa.record_batch(columns, ["doc_id", "score", "base", "n_known", "n_tokens"])
+
+    ids, whole = None, None
+    for batch in batches:
+        for row in _rows(batch):
+            sums = np.frombuffer(row["sums"])
+            if row["ids"] == ids:
+                whole = whole + sums
+                continue
+            if ids is not None:
+                yield rows(ids, whole)
+            ids, whole = row["ids"], sums
+    if ids is not None:
+        yield rows(ids, whole)
+
+
 def score_texts(docs: DataFrame, learn: Column, buckets: int | None = None) -> DataFrame:
     """Score every document, learning from those for which ``learn`` holds.
 
@@ -279,7 +300,8 @@ def score_texts(docs: DataFrame, learn: Column, buckets: int | None = None) -> D
     learned = int(customers.sum())
     # Tokens are dealt once more, each bucket's behind its counts, so they are scored as they come.
     tokens = counted.unionByName(dealt, allowMissingColumns=True).repartition(buckets, "bucket")
-    scored = tokens.sortWithinPartitions("bucket", F.col("known").isNull()).mapInArrow(_score(totals, customers, words), "doc_id long, score double, base double, n_known long, n_tokens long")
+    scored = tokens.sortWithinPartitions("bucket", F.col("known").isNull()).mapInArrow(_score(totals, customers, words), "ids binary, sums binary")
+    scored = scored.repartition("ids").sortWithinPartitions("ids").mapInArrow(_add_up, "doc_id long, score double, base double, n_known long, n_tokens long")
     sums = scored.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")))
     whole = float(np.log10(learned + 0.5 * (words + 1)))
     return sums.select("doc_id", "n_tokens", "n_known", F.lit(learned).cast("long").alias("train_tokens"), (F.col("base") - F.col("n_tokens") * whole).alias("base_score"), "score")
