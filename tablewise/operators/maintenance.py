@@ -13,7 +13,7 @@ COLUMN_DEFAULTS: dict[str, dict[str, object]] = {
     "menu_items": {
         "category_name": None,
         "discounted_price": None,
-        "preparation_time": 0,
+        "preparation_time": 10,
         "tax_rate": 10,
         "is_available": True,
         "discount_allowed": True,

@@ -8,7 +8,7 @@ rows instead of raw lines wherever the result allows it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewise.functions.domain import capitalize_first, day_range
@@ -113,14 +113,23 @@ def daily_sales_report(summary: DataFrame, top_items: DataFrame) -> DataFrame:
     )
 
 
+def in_month(ts: Column, year: int, month: int) -> Column:
+    """Times within one calendar month."""
+    first = F.lit(f"{year:04d}-{month:02d}-01")
+    return (ts >= first.cast("timestamp_ntz")) & (ts < F.add_months(first.cast("date"), 1).cast("timestamp_ntz"))
+
+
+def in_recent_months(ts: Column, as_of: str, months: int) -> Column:
+    """Times from ``months`` before the day ``as_of`` to the end of that day."""
+    day = F.lit(as_of).cast("date")
+    return (ts >= F.add_months(day, -months).cast("timestamp_ntz")) & (ts < F.date_add(day, 1).cast("timestamp_ntz"))
+
+
 def monthly_daily_breakdown(orders: DataFrame, year: int, month: int) -> DataFrame:
     """Paid order count and revenue per day of one month, ascending; empty days absent."""
-    start = f"{year:04d}-{month:02d}-01"
-    lo = F.lit(start).cast("timestamp_ntz")
-    hi = F.add_months(F.lit(start).cast("date"), 1).cast("timestamp_ntz")
     ts = F.col("created_at")
     return (
-        orders.where(paid() & (ts >= lo) & (ts < hi))
+        orders.where(paid() & in_month(ts, year, month))
         .groupBy(F.date_trunc("DAY", ts).cast("timestamp_ntz").alias("day"))
         .agg(F.count(F.lit(1)).alias("orders"), sum_money("total_amount").alias("revenue"))
         .orderBy("day")
@@ -129,11 +138,8 @@ def monthly_daily_breakdown(orders: DataFrame, year: int, month: int) -> DataFra
 
 def monthly_sales_summary(orders: DataFrame, year: int, month: int) -> DataFrame:
     """One row for a month of paid orders; counts 0 and money null when empty."""
-    start = f"{year:04d}-{month:02d}-01"
-    lo = F.lit(start).cast("timestamp_ntz")
-    hi = F.add_months(F.lit(start).cast("date"), 1).cast("timestamp_ntz")
     ts = F.col("created_at")
-    agg = orders.where(paid() & (ts >= lo) & (ts < hi)).agg(
+    agg = orders.where(paid() & in_month(ts, year, month)).agg(
         F.count(F.lit(1)).alias("total_orders"),
         sum_money("total_amount").alias("total_revenue"),
         F.countDistinct("customer_id").alias("unique_customers"),
@@ -249,11 +255,8 @@ def dashboard_kpis(
 ) -> DataFrame:
     """Ten headline figures for the period ``[as_of - months, as_of]``, one row."""
     as_of_date = F.lit(as_of).cast("date")
-    lo = F.add_months(as_of_date, -months).cast("timestamp_ntz")
-    hi = F.date_add(as_of_date, 1).cast("timestamp_ntz")
     today = F.to_date(F.col("created_at")) == as_of_date
-    ts = F.col("created_at")
-    period = orders.where((ts >= lo) & (ts < hi)).agg(
+    period = orders.where(in_recent_months(F.col("created_at"), as_of, months)).agg(
         F.coalesce(sum_money("total_amount"), zero()).alias("period_revenue"),
         F.count(F.lit(1)).alias("period_orders"),
         F.countDistinct("customer_id").alias("period_customers"),
@@ -335,12 +338,18 @@ def item_daily_sales(orders: DataFrame, lines: DataFrame, menu: DataFrame) -> Da
     )
 
 
-def approx_daily_guests(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct guests per day from mergeable HyperLogLog++ sketches."""
+def approx_daily_guests(orders: DataFrame, precision: int = 14) -> DataFrame:
+    """Estimated distinct guests per day with orders, from mergeable HyperLogLog sketches.
+
+    Small counts are kept as lists and are all but exact; larger ones have a standard
+    error near 1 % at the default ``precision``.  Days on which no order names a guest
+    have 0.  Repeated rows don't change the estimate.
+    """
+    guests = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", precision))
     return (
-        orders.where(F.col("customer_id").isNotNull())
+        orders.where(F.col("created_at").isNotNull())
         .groupBy(_sale_date())
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("approx_guests"))
+        .agg(F.coalesce(guests, F.lit(0)).cast("bigint").alias("approx_guests"))
     )
 
 

@@ -94,16 +94,19 @@ def pair_shifts(punches: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def labor_by_day(shifts: DataFrame, staff: DataFrame) -> DataFrame:
-    """Labor cost of completed shifts by clock-in date: hours x hourly rate (null rate as 0)."""
+    """Labor cost of completed shifts by clock-in date: hours x hourly rate (null rate as 0).
+
+    Costs keep four decimals, so that sums over many days are rounded to cents only once.
+    """
     rates = staff.select(F.col("id").alias("user_id"), "hourly_rate")
     return (
         shifts.where(F.col("status") == "completed")
         .join(rates, "user_id", "left")
         .groupBy(F.to_date("clock_in").alias("day"))
         .agg(
-            sum_money(F.col("total_hours") * F.coalesce(F.col("hourly_rate"), F.lit(0))).alias(
-                "labor_cost"
-            )
+            F.sum(F.col("total_hours") * F.coalesce(F.col("hourly_rate"), F.lit(0)))
+            .cast("decimal(22,4)")
+            .alias("labor_cost")
         )
     )
 

@@ -64,6 +64,6 @@ shifts AS (SELECT user_id, seq AS clock_in_seq, ts AS clock_in,
                   CASE WHEN nk = 'clock_out' THEN 'completed' ELSE 'active' END AS status
            FROM paired WHERE kind = 'clock_in'),
 labor AS (SELECT CAST(s.clock_in AS DATE) AS day,
-                 CAST(SUM(s.total_hours * COALESCE(u.hourly_rate, 0)) AS DECIMAL(18,2)) AS labor_cost
+                 CAST(SUM(s.total_hours * COALESCE(u.hourly_rate, 0)) AS DECIMAL(22,4)) AS labor_cost
           FROM shifts s LEFT JOIN staff_users u ON u.id = s.user_id
           WHERE s.status = 'completed' GROUP BY 1)"""

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.functions.domain import day_range
+from tablewise.functions.domain import day_range, through_midnight
 from tablewise.operators import finance, workforce
+from tablewise.operators.sales import paid
 from tablewise.plans._sql import ORDERS, avg_sql, pct_sql, shifts_cte
 from tablewise.plans.workforce import shifts_of
 from tablewise.sources.store import latest_snapshot, new_snapshot_path, write_parquet
@@ -20,20 +21,26 @@ def _labor(v: Venue) -> DataFrame:
 def profit_and_loss(spark: SparkSession, root: str, start: str = "2024-01-01", end: str = "2024-03-31", whole_end_day: bool = False) -> DataFrame:
     """Revenue, expenses, food and labor cost, profits and margin over a range."""
     v = Venue(spark, root)
-    return finance.profit_and_loss(v.orders, v.expenses, v.stock_movements, _labor(v), start, end, whole_end_day)
+    window = day_range if whole_end_day else through_midnight
+    orders = v.orders_where(paid() & window(F.col("created_at"), start, end))
+    return finance.profit_and_loss(orders, v.expenses, v.stock_movements, _labor(v), start, end, whole_end_day)
 
 
 def monthly_profit_and_loss(spark: SparkSession, root: str, first_month: str = "2023-01-01", last_month: str = "2024-12-01") -> DataFrame:
     """Profit and loss for every month of the span, whole days included."""
     v = Venue(spark, root)
-    return finance.monthly_profit_and_loss(v.orders, v.expenses, v.stock_movements, _labor(v), first_month, last_month)
+    first = F.trunc(F.lit(first_month).cast("date"), "month").cast("timestamp_ntz")
+    after = F.add_months(F.trunc(F.lit(last_month).cast("date"), "month"), 1).cast("timestamp_ntz")
+    orders = v.orders_where(paid() & (F.col("created_at") >= first) & (F.col("created_at") < after))
+    return finance.monthly_profit_and_loss(orders, v.expenses, v.stock_movements, _labor(v), first_month, last_month)
 
 
 def daily_sales_rollup(spark: SparkSession, root: str, start: str = "2023-01-01", end: str = "2024-12-31") -> DataFrame:
     """Per calendar day of the span: order measures, labor, food cost and profit."""
     v = Venue(spark, root)
     spine = finance.date_spine(spark, start, end)
-    return finance.daily_rollup(v.orders, v.stock_movements, _labor(v), spine)
+    orders = v.orders_where(paid() & day_range(F.col("created_at"), start, end))
+    return finance.daily_rollup(orders, v.stock_movements, _labor(v), spine)
 
 
 DAILY_STORE = "daily_sales"
@@ -49,9 +56,10 @@ def daily_sales_refresh(spark: SparkSession, root: str) -> DataFrame:
     """
     v = Venue(spark, root)
     shifts = shifts_of(v)[0]
-    dates = finance.activity_dates(v.orders, v.stock_movements, shifts)
+    orders = v.orders_where(paid())
+    dates = finance.activity_dates(orders, v.stock_movements, shifts)
     rollup = finance.daily_rollup(
-        v.orders, v.stock_movements, workforce.labor_by_day(shifts, v.staff_users), dates
+        orders, v.stock_movements, workforce.labor_by_day(shifts, v.staff_users), dates
     )
     dataset = f"{v.scope}/{DAILY_STORE}"
     previous = latest_snapshot(spark, dataset)
@@ -284,7 +292,7 @@ SELECT d.sale_date, COALESCE(o.n, 0) AS total_orders,
        COALESCE(l.labor_cost, 0) AS labor_cost,
        CAST(COALESCE(f.food, 0) AS DECIMAL(18,2)) AS food_cost,
        CAST(COALESCE(o.rev, 0) - COALESCE(l.labor_cost, 0) - COALESCE(f.food, 0) AS DECIMAL(18,2)) AS profit
-FROM d LEFT JOIN o ON o.sale_date = d.sale_date LEFT JOIN labor l ON l.day = d.sale_date
+FROM d LEFT JOIN o ON o.sale_date = d.sale_date LEFT JOIN (SELECT day, CAST(labor_cost AS DECIMAL(18,2)) AS labor_cost FROM labor) l ON l.day = d.sale_date
 LEFT JOIN f ON f.sale_date = d.sale_date
 """
 
@@ -345,7 +353,7 @@ SELECT d.sale_date, COALESCE(o.n, 0) AS total_orders,
        CAST(COALESCE(f.food, 0) AS DECIMAL(18,2)) AS food_cost,
        CAST(COALESCE(o.rev, 0) - COALESCE(l.labor_cost, 0) - COALESCE(f.food, 0) AS DECIMAL(18,2)) AS profit,
        CAST(0 AS DECIMAL(18,2)) AS total_tips, CAST(0 AS DECIMAL(18,2)) AS voucher_amount
-FROM d LEFT JOIN o ON o.sale_date = d.sale_date LEFT JOIN labor l ON l.day = d.sale_date
+FROM d LEFT JOIN o ON o.sale_date = d.sale_date LEFT JOIN (SELECT day, CAST(labor_cost AS DECIMAL(18,2)) AS labor_cost FROM labor) l ON l.day = d.sale_date
 LEFT JOIN f ON f.sale_date = d.sale_date
 WHERE d.sale_date IS NOT NULL
 """

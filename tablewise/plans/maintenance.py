@@ -7,14 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewise.operators import maintenance
 from tablewise.sources.schemas import SCHEMAS
 from tablewise.sources.store import new_snapshot_path, write_parquet
-from tablewise.sources.tables import Venue, load_table
+from tablewise.sources.tables import Venue, check_schema, load_table
 
 VENUE_TABLES = list(SCHEMAS)
 
 
 def load_check_counts(spark: SparkSession, root: str, tables: list[str] | None = None) -> DataFrame:
-    """Row count of every named table read with its declared schema (repeats included)."""
+    """Row count of every named table read with its declared schema (repeats included).
+
+    A file whose columns or types differ from the declared ones is an error.
+    """
     names = tables or VENUE_TABLES
+    for name in names:
+        check_schema(spark.read.parquet(f"{root}/{name}.parquet"), name)
     return maintenance.row_counts({n: load_table(spark, root, n) for n in names})
 
 

@@ -76,7 +76,7 @@ def daily_sales_report(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_daily_breakdown(spark: SparkSession, root: str, year: int = 2024, month: int = 3) -> DataFrame:
     """Paid order count and revenue per day of one month."""
-    return sales.monthly_daily_breakdown(Venue(spark, root).orders_where(sales.paid()), year, month)
+    return sales.monthly_daily_breakdown(Venue(spark, root).orders_where(sales.paid() & sales.in_month(F.col("created_at"), year, month)), year, month)
 
 
 MONTHLY_DAILY_BREAKDOWN_SQL = f"""
@@ -90,7 +90,7 @@ GROUP BY 1 ORDER BY 1
 
 def monthly_sales_summary(spark: SparkSession, root: str, year: int = 2024, month: int = 3) -> DataFrame:
     """One row for a month of paid orders."""
-    return sales.monthly_sales_summary(Venue(spark, root).orders_where(sales.paid()), year, month)
+    return sales.monthly_sales_summary(Venue(spark, root).orders_where(sales.paid() & sales.in_month(F.col("created_at"), year, month)), year, month)
 
 
 MONTHLY_SALES_SUMMARY_SQL = f"""
@@ -193,7 +193,8 @@ ORDER BY rank LIMIT 5
 def dashboard_kpis(spark: SparkSession, root: str, as_of: str = "2024-12-31", months: int = 1) -> DataFrame:
     """Ten headline figures for the month ending on ``as_of``."""
     v = Venue(spark, root)
-    return sales.dashboard_kpis(v.orders, v.dining_tables, v.staff_users, v.menu_items, as_of, months)
+    orders = v.orders_where(sales.in_recent_months(F.col("created_at"), as_of, months))
+    return sales.dashboard_kpis(orders, v.dining_tables, v.staff_users, v.menu_items, as_of, months)
 
 
 DASHBOARD_KPIS_SQL = f"""
@@ -250,8 +251,7 @@ GROUP BY 1, 2, 3
 
 def approx_daily_guests(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct guests per day over orders of every status."""
-    v = Venue(spark, root)
-    return sales.approx_daily_guests(v.orders_where(F.col("customer_id").isNotNull()))
+    return sales.approx_daily_guests(Venue(spark, root).raw("pos_orders"))
 
 
 def order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:

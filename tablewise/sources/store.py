@@ -3,7 +3,7 @@
 Tables are immutable snapshots: a job never overwrites its own input.  Each run
 writes under ``<workspace>/<dataset>/<run label>/`` and later runs find the
 newest complete snapshot by listing that folder.  The workspace is the shared
-folder the cluster names in ``tablewise.workspace`` or, failing that, in
+folder the cluster names in ``spark.tablewise.workspace`` or, failing that, in
 ``spark.checkpoint.dir`` or the SQL warehouse (``spark.sql.warehouse.dir``);
 executors and the driver must all see it.
 """
@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-WORKSPACE_CONF = "tablewise.workspace"
+WORKSPACE_CONF = "spark.tablewise.workspace"
 
 
 def workspace(spark: SparkSession) -> str:
@@ -68,11 +68,13 @@ def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as CSV with a header to a fresh ``path``, keeping every value exactly.
 
     Spark's CSV writer trims leading and trailing white space by default;
-    exports keep it, since names such as `` Desserts`` are data.
+    exports keep it, since names such as `` Desserts`` are data.  Quotes are
+    doubled, as spreadsheets and other CSV readers expect.
     """
     (
         df.write.mode("errorifexists")
         .option("header", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -85,6 +87,7 @@ def read_csv(spark: SparkSession, schema, path: str) -> DataFrame:
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("escape", '"')
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -35,6 +35,14 @@ def load_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def check_schema(df: DataFrame, name: str) -> None:
+    """Raise ValueError unless ``df``, read without a schema, has the columns and types declared for ``name``."""
+    found = dict(df.dtypes)
+    wrong = [f"{f.name}: {found.get(f.name, 'missing')}, not {f.dataType.simpleString()}" for f in SCHEMAS[name].fields if found.get(f.name) != f.dataType.simpleString()]
+    if wrong:
+        raise ValueError(f"{name} does not match its schema ({'; '.join(wrong)})")
+
+
 def distinct_rows(df: DataFrame, key: str) -> DataFrame:
     """Keep one row per copy key (rows equal in ``key`` are exact copies)."""
     return df.dropDuplicates([key])

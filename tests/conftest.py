@@ -31,7 +31,7 @@ def spark():
         **{
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": scratch + "/checkpoints",
-            "tablewise.workspace": scratch + "/workspace",
+            "spark.tablewise.workspace": scratch + "/workspace",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -11,7 +11,7 @@ def test_approx_daily_guests_within_bounds(spark, root):
     got = {r.sale_date: r.approx_guests for r in sales.approx_daily_guests(spark, root).collect()}
     exact = {
         r.d: r.n
-        for r in Venue(spark, root).orders.where(F.col("customer_id").isNotNull())
+        for r in Venue(spark, root).orders
         .groupBy(F.to_date("created_at").alias("d")).agg(F.countDistinct("customer_id").alias("n")).collect()
     }
     assert got.keys() == exact.keys()
