@@ -88,10 +88,12 @@ class TrieEncoder:
         self._parts = {a + b: (a, b) for a, b in self._rank}
         self._edges: tuple[dict, dict] = ({}, {})
         self._apart: dict[tuple[bytes, bytes], bool] = {}
+        # Lengths of the tokens with a given end of three bytes, or of two for the two-byte tokens.
         lengths: dict[bytes, set[int]] = {}
         for token in self.ids:
-            lengths.setdefault(token[-2:], set()).add(len(token))
-        self._lengths = {end: sorted(sizes - {1}, reverse=True) for end, sizes in lengths.items()}
+            if len(token) > 1:
+                lengths.setdefault(token[-3:], set()).add(len(token))
+        self._lengths = {end: sorted(sizes | ({2} if end[-2:] in self.ids else set()), reverse=True) for end, sizes in lengths.items()}
 
     def _edge(self, token: bytes, side: int) -> list[tuple[bytes, float]]:
         """The pieces at one edge of a token while it is merged, with the rank that ends each."""
@@ -129,7 +131,7 @@ class TrieEncoder:
 
     def encode_words(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, list[int]]]:
         """Each distinct word with its ids, in sorted order."""
-        ids, lengths, apart = self.ids, self._lengths, self.stay_apart
+        ids, lengths, apart, known = self.ids, self._lengths.get, self.stay_apart, self._apart.get
         last: list[bytes] = [b""]  # last[n]: the last token of the first n bytes
         before = b""
         for word in sorted(words):
@@ -141,9 +143,10 @@ class TrieEncoder:
                     shared += 1
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for size in lengths.get(word[max(0, end - 2) : end], ()):
-                    if size <= end and (token := word[end - size : end]) in ids and (size == end or apart(last[end - size], token)):
-                        break
+                for size in lengths(word[end - 3 if end > 3 else 0 : end]) or lengths(word[end - 2 if end > 2 else 0 : end], ()):
+                    if size <= end and (token := word[end - size : end]) in ids:
+                        if size == end or known((last[end - size], token)) or apart(last[end - size], token):
+                            break
                 else:
                     token = word[end - 1 : end]
                 last.append(token)
