@@ -14,8 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewise.llm.components import connected_components
@@ -24,6 +23,7 @@ from tablewise.llm.storage import materialize
 DIRECTIONS = 8
 SAMPLE = 10_000
 BLOCK = 1024
+INTERVALS = (4096, 256, 16, 1)  # blocks in an interval, from the longest to single blocks
 
 
 def _principal_directions(classes: DataFrame) -> dict[int, np.ndarray]:
@@ -54,24 +54,39 @@ def _place(directions: dict[int, np.ndarray], cell: float):
     return place
 
 
+def _numbered(placed: DataFrame) -> DataFrame:
+    """Number the blocks of ``BLOCK`` vectors that follow one another in grid order.
+
+    The place of a vector is its place in its partition plus the vectors of the
+    partitions before, so blocks are full however many partitions there are.
+    """
+    order = ["kind", "cells", "id"]
+    ranked = placed.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id())
+    ranked = materialize(ranked.withColumn("part", F.shiftright("place", 33)).drop("cells"), "ranked")
+    parts = ranked.groupBy("kind", "part").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("kind").orderBy("part")) - F.col("n")
+    starts = parts.select("kind", "part", (before - F.col("first")).alias("shift"))
+    return ranked.join(starts, ["kind", "part"]).withColumn("number", F.expr(f"(place + shift) div {BLOCK}")).drop("part", "place", "shift")
+
+
 def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    part, number = TaskContext.get().partitionId(), 0
-    kind, held = None, []
+    """One row per block; the vectors of a block follow one another."""
+    name, held = None, []
 
     def block() -> pa.RecordBatch:
         along = np.array([r[3] for r in held])
         vectors = np.array([r[2] for r in held], np.float64)
         return pa.RecordBatch.from_pylist([{
-            "kind": kind, "part": part, "number": number, "low": along.min(axis=0).tolist(), "high": along.max(axis=0).tolist(),
+            "kind": name[0], "number": name[1], "low": along.min(axis=0).tolist(), "high": along.max(axis=0).tolist(),
             "ids": [r[0] for r in held], "copies": [r[1] for r in held], "vectors": vectors.tobytes(),
-        }], pa.schema([("kind", pa.string()), ("part", pa.int64()), ("number", pa.int64()), ("low", pa.list_(pa.float64())), ("high", pa.list_(pa.float64())), ("ids", pa.list_(pa.int64())), ("copies", pa.list_(pa.int64())), ("vectors", pa.binary())]))
+        }], pa.schema([("kind", pa.string()), ("number", pa.int64()), ("low", pa.list_(pa.float64())), ("high", pa.list_(pa.float64())), ("ids", pa.list_(pa.int64())), ("copies", pa.list_(pa.int64())), ("vectors", pa.binary())]))
 
     for batch in batches:
-        for own, *row in zip(*(batch[c].to_pylist() for c in ("kind", "id", "copies", "embedding", "along"))):
-            if held and (own != kind or len(held) == BLOCK):
+        for kind, number, *row in zip(*(batch[c].to_pylist() for c in ("kind", "number", "id", "copies", "embedding", "along"))):
+            if held and (kind, number) != name:
                 yield block()
-                held, number = [], number + 1
-            kind = own
+                held = []
+            name = kind, number
             held.append(row)
     if held:
         yield block()
@@ -84,31 +99,21 @@ def _near(reach: float) -> Column:
 
 
 def _block_pairs(blocks: DataFrame, reach: float) -> DataFrame:
-    """Pairs of block numbers that may hold links, by splitting pairs of sequence intervals."""
-    boxes = blocks.select("kind", "part", "number", "low", "high")
+    """Pairs of blocks (kind, x, y) that may hold links, by splitting pairs of sequence intervals."""
     least = F.array(*(F.min(F.col("low")[i]) for i in range(DIRECTIONS))).alias("low")
     most = F.array(*(F.max(F.col("high")[i]) for i in range(DIRECTIONS))).alias("high")
-    pairs = None
-    for keys in (["part"], ["part", F.expr("number div 8").alias("eighth")], ["part", F.expr("number div 8").alias("eighth"), "number"]):
-        level = boxes.groupBy("kind", *keys).agg(least, most)
-        names = [c for c in level.columns if c not in ("kind", "low", "high")]
-        x, y = level.alias("x"), level.alias("y")
-        ordered = F.struct(*(F.col(f"x.{c}") for c in names)) <= F.struct(*(F.col(f"y.{c}") for c in names))
+    pairs, longer = None, None
+    for length in INTERVALS:
+        level = blocks.groupBy("kind", F.expr(f"number div {length}").alias("at")).agg(least, most)
         if pairs is None:
-            joined = x.join(y, F.expr("x.kind = y.kind"))
+            joined = level.alias("x").join(level.alias("y"), F.expr("x.kind = y.kind"))
         else:
-            above = [c for c in names if f"x_{c}" in pairs.columns]
-            joined = pairs.alias("p").join(x, (F.col("p.kind") == F.col("x.kind")) & _all(F.col(f"p.x_{c}") == F.col(f"x.{c}") for c in above))
-            joined = joined.join(y, (F.col("p.kind") == F.col("y.kind")) & _all(F.col(f"p.y_{c}") == F.col(f"y.{c}") for c in above))
-        pairs = joined.where(ordered & _near(reach)).select(F.col("x.kind").alias("kind"), *(F.col(f"{s}.{c}").alias(f"{s}_{c}") for s in "xy" for c in names))
-    return pairs.select("x_part", "x_number", "y_part", "y_number")
-
-
-def _all(conditions) -> Column:
-    whole = F.lit(True)
-    for condition in conditions:
-        whole = whole & condition
-    return whole
+            level = level.withColumn("above", F.expr(f"at div {longer // length}"))
+            joined = pairs.alias("p").join(level.alias("x"), F.expr("p.kind = x.kind and p.x = x.above"))
+            joined = joined.join(level.alias("y"), F.expr("p.kind = y.kind and p.y = y.above"))
+        pairs = joined.where(F.expr("x.at <= y.at") & _near(reach)).select(F.expr("x.kind as kind"), F.expr("x.at as x"), F.expr("y.at as y"))
+        longer = length
+    return pairs
 
 
 def _compare(cosine: float):
@@ -165,13 +170,12 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
         _place(_principal_directions(classes), reach or 1e-6), "id long, copies long, embedding array<double>, kind string, cells array<int>, along array<double>"
     )
     placed = materialize(placed, "cells")
-    order = ["kind", "cells", "id"]
-    blocks = placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        _cut_blocks, "kind string, part long, number long, low array<double>, high array<double>, ids array<bigint>, copies array<bigint>, vectors binary"
+    blocks = _numbered(placed).repartition("kind", "number").sortWithinPartitions("kind", "number").mapInArrow(
+        _cut_blocks, "kind string, number long, low array<double>, high array<double>, ids array<bigint>, copies array<bigint>, vectors binary"
     )
     blocks = materialize(blocks, "blocks")
-    side = lambda s: blocks.select(*(F.col(c).alias(f"{s}_{c}") for c in ("part", "number", "ids", "copies", "vectors")))
-    pairs = _block_pairs(blocks, reach).join(side("x"), ["x_part", "x_number"]).join(side("y"), ["y_part", "y_number"])
+    side = lambda s: blocks.select("kind", F.col("number").alias(s), *(F.col(c).alias(f"{s}_{c}") for c in ("ids", "copies", "vectors")))
+    pairs = _block_pairs(blocks, reach).join(side("x"), ["kind", "x"]).join(side("y"), ["kind", "y"])
     pairs = pairs.select(*(f"{s}_{c}" for s in "xy" for c in ("ids", "copies", "vectors")))
     found = materialize(pairs.mapInArrow(_compare(cosine), "a long, b long, n long"), "links")
 

@@ -136,6 +136,18 @@ def test_vector_links(spark):
     assert all(found[i] == (0, i) for i in range(200, 205))
 
 
+def test_vector_links_across_blocks(spark):
+    random = np.random.default_rng(2)
+    centres = random.normal(size=(60, 12))
+    vectors = centres[np.arange(5000) % 60] + 0.28 * random.normal(size=(5000, 12))
+    rows = [(i, v.tolist(), "a" if i % 3 else "b") for i, v in enumerate(vectors)]
+    found = {r.vec_id: r.n_links for r in link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).collect()}
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    second = np.arange(5000) % 3 == 0
+    linked = (units @ units.T >= 0.93) & (second[:, None] == second)
+    assert found == dict(enumerate((linked.sum(axis=1) - 1).tolist()))
+
+
 def test_language_model_is_a_distribution(spark):
     rows = [(1, "a b a b a c", True), (2, "a b d", True), (3, None, True)] + [(10 + n, w, False) for n, w in enumerate(["a", "b", "c", "d", "zz", ""])]
     scored = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), F.col("learn"), buckets=3).collect()}
