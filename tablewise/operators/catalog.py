@@ -325,9 +325,9 @@ def stock_ledger(inventory: DataFrame, requests: DataFrame, order: tuple[str, ..
         known.select("inventory_id", "ts", "seq", "kind", "quantity", "opening"),
         ["inventory_id"], list(order), StockBalance(), LEDGER_SCHEMA,
     )
-    ok = known.select("seq", "inventory_id", "kind", "quantity", "unit_cost").join(decided, "seq")
+    ok = known.select("seq", "ts", "inventory_id", "kind", "quantity", "unit_cost").join(decided, "seq")
     unknown = base.where(F.col("opening").isNull()).select(
-        "seq", "inventory_id", "kind", "quantity", "unit_cost",
+        "seq", "ts", "inventory_id", "kind", "quantity", "unit_cost",
         F.lit(False).alias("accepted"), F.lit("unknown_item").alias("reject_reason"),
         F.lit(None).cast("decimal(18,2)").alias("balance_after"),
     )
@@ -337,7 +337,7 @@ def stock_ledger(inventory: DataFrame, requests: DataFrame, order: tuple[str, ..
         F.when(acc, F.when(F.col("kind") == "stock_add", "purchase").otherwise("sale")).alias("movement_type"),
         F.when(acc, F.round(F.col("quantity") * F.coalesce(F.col("unit_cost"), F.lit(0)), 2))
         .cast("decimal(18,2)").alias("movement_amount"),
-        "quantity",
+        "quantity", "ts",
     )
 
 

@@ -280,13 +280,27 @@ def unique_value_claims(current: DataFrame, patches: DataFrame, unique_cols: lis
     return claims.groupBy("seq").agg(F.array_sort(F.collect_set("field")).alias("taken_fields"))
 
 
+def later_claims(patches: DataFrame, unique_cols: list[str]) -> DataFrame:
+    """``seq`` of patches that claim a value which a patch of another row claimed earlier."""
+    later = None
+    for c in unique_cols:
+        claims = patches.where(F.array_contains("set_fields", c) & F.col(c).isNotNull()).select("seq", "id", "ts", F.col(c).alias("_value"))
+        first = claims.groupBy("_value").agg(F.min_by("id", F.struct("ts", "seq")).alias("_first"))
+        hit = claims.join(first, "_value").where(F.col("id") != F.col("_first")).select("seq")
+        later = hit if later is None else later.unionByName(hit)
+    return later.distinct()
+
+
 def apply_unique_patches(
     current: DataFrame, patches: DataFrame, fields: list[str], unique_cols: list[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Like :func:`apply_patches`, refusing patches that take a unique value held by another row.
 
-    Claims are judged against the starting snapshot, and an empty patch is
-    refused too.  Returns (the next snapshot; one outcome row per patch).
+    Claims are judged against the starting snapshot; of the patches it lets
+    through, the first by ``(ts, seq)`` to claim a value keeps it for its row and
+    those of other rows are refused, so no two rows end with one value.  An
+    empty patch is refused too.  Returns (the next snapshot; one outcome row per
+    patch).
     """
     claims = unique_value_claims(current, patches, unique_cols)
     judged = patches.join(claims, "seq", "left").withColumn(
@@ -295,14 +309,16 @@ def apply_unique_patches(
         .when(F.col("taken_fields").isNotNull(), F.lit("taken")),
     )
     ok = judged.where(F.col("reject_reason").isNull()).drop("taken_fields", "reject_reason")
-    nxt, unknown = apply_patches(current, ok, fields)
+    late = later_claims(ok.join(current.select("id"), "id", "left_semi"), unique_cols)
+    nxt, unknown = apply_patches(current, ok.join(late, "seq", "left_anti"), fields)
+    refused = unknown.select("seq", F.col("reject_reason").alias("_refused")).unionByName(late.withColumn("_refused", F.lit("taken")))
     outcome = (
         judged.select("seq", "id", "reject_reason")
-        .join(unknown.select("seq", F.col("reject_reason").alias("_unknown")), "seq", "left")
+        .join(refused, "seq", "left")
         .select(
             "seq",
             "id",
-            F.coalesce(F.col("reject_reason"), F.col("_unknown")).alias("reject_reason"),
+            F.coalesce(F.col("reject_reason"), F.col("_refused")).alias("reject_reason"),
         )
         .withColumn("accepted", F.col("reject_reason").isNull())
     )

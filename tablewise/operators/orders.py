@@ -67,6 +67,11 @@ def order_list(
     return out.limit(limit) if limit else out
 
 
+def lines_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Only the lines of the given orders, so that no other order's lines are joined and nested."""
+    return lines.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+
+
 def nested_lines(lines: DataFrame, menu: DataFrame, fields: list[Column], known_only: bool = True) -> DataFrame:
     """One array of line structs per order, sorted by line id.
 
@@ -90,7 +95,7 @@ def order_detail(
 ) -> DataFrame:
     """Orders with table, waiter, customer name and phone and their nested lines."""
     items = nested_lines(
-        lines,
+        lines_of(orders, lines),
         menu,
         [
             F.col("menu_item_id"),
@@ -368,7 +373,7 @@ def order_documents(
     else:
         raise ValueError(f"unknown document kind {kind!r}")
     open_orders = picked
-    tickets = nested_lines(lines, menu, fields)
+    tickets = nested_lines(lines_of(picked, lines) if kind == "kitchen" else lines, menu, fields)
     names = ["name", "quantity", "notes"] + (["unit_price", "subtotal"] if kind == "bill" else [])
     ticket_lines = F.transform(
         F.coalesce(F.col("lines"), F.array()),

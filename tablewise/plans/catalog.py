@@ -234,14 +234,14 @@ def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
         F.col("movement_amount").alias("total_amount"),
     )
     write_parquet(movements, new_snapshot_path(spark, f"{v.scope}/stock_movements_appended"))
-    closing = accepted.groupBy("inventory_id").agg(F.max_by("balance_after", "seq").alias("_closing"))
+    closing = accepted.groupBy("inventory_id").agg(F.max_by("balance_after", F.struct("ts", "seq")).alias("_closing"))
     next_inv = v.inventory.join(closing, v.inventory.id == closing.inventory_id, "left").select(
         *[F.coalesce(F.col("_closing").cast("decimal(10,2)"), F.col("quantity")).alias("quantity") if c == "quantity" else F.col(c)
           for c in v.inventory.columns]
     )
     write_parquet(next_inv, new_snapshot_path(spark, f"{v.scope}/inventory"))
     write_parquet(decided.where(~F.col("accepted")), new_snapshot_path(spark, f"{v.scope}/stock_rejections"))
-    return decided.drop("quantity")
+    return decided.drop("quantity", "ts")
 
 
 def inventory_purge(spark: SparkSession, root: str, ids: DataFrame) -> DataFrame:

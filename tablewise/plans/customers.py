@@ -66,7 +66,7 @@ def loyalty_ledger(spark: SparkSession, root: str) -> DataFrame:
     decided = spark.read.parquet(path)
     write_parquet(customers.loyalty_movements(decided), new_snapshot_path(spark, f"{v.scope}/loyalty_movements"))
     closing = decided.where("accepted").groupBy("guest_id").agg(
-        F.max_by(F.struct("balance_after", "lifetime_after", "tier_after"), "seq").alias("_c")
+        F.max_by(F.struct("balance_after", "lifetime_after", "tier_after"), F.struct("ts", "seq")).alias("_c")
     )
     accounts = v.guests.where(F.col("program_id").isNotNull()).join(
         closing, v.guests.id == closing.guest_id, "left"

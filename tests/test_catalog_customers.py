@@ -120,13 +120,18 @@ def test_unique_patches_refuse_values_held_by_another_row(spark):
             (13, 1, t, [], None, None),
             (14, 9, t, ["phone"], "999", None),
             (15, 3, t, ["email"], None, "a@x.test"),
+            (16, 9, t, ["phone"], "777", None),
+            (17, 3, t, ["phone"], "777", None),
+            (18, 2, t, ["phone"], "777", None),
+            (19, 3, t, ["phone"], "777", None),
         ],
         "seq long, id long, ts timestamp_ntz, set_fields array<string>, phone string, email string",
     )
     nxt, outcome = maintenance_ops.apply_unique_patches(current, patches, ["phone", "email"], ["phone", "email"])
     got = {r.seq: r.reject_reason for r in outcome.collect()}
-    assert got == {10: "taken", 11: "taken", 12: None, 13: "empty", 14: "unknown_id", 15: "taken"}
+    assert got == {10: "taken", 11: "taken", 12: None, 13: "empty", 14: "unknown_id", 15: "taken", 16: "unknown_id", 17: None, 18: "taken", 19: None}
     assert {r.id: r.email for r in nxt.collect()}[1] == "new@x.test"
+    assert {r.id: r.phone for r in nxt.collect()} == {1: "111", 2: "555", 3: "777"}
 
 
 def test_validate_rows_generic_rules(spark):
