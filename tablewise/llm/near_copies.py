@@ -97,8 +97,10 @@ def _node_groups(tokens: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]
     for depth in range(FIRST_DEPTH, LAST_DEPTH + 1, 2):
         level = materialize(level, "level")
         sizes = level.groupBy("node").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("weight"), F.min("id").alias("least"), F.sum(F.xxhash64("id") % 2**40).alias("members"))
-        # Trees find the same documents again and again: of nodes with the same members one is enough.
-        sizes = materialize(sizes.where("n > 1").groupBy("n", "weight", "least", "members").agg(F.min("node").alias("node")), "nodes")
+        # Trees find the same documents again and again: of compared nodes with the same members one is
+        # enough.  Nodes that branch again all stay, as each is another chance for a pair to stay together.
+        own = F.lit(None).cast("long") if depth == LAST_DEPTH else F.when(~fits, F.col("node"))
+        sizes = materialize(sizes.where("n > 1").groupBy("n", "weight", "least", "members", own.alias("own")).agg(F.min("node").alias("node")), "nodes")
         small.append(level.join(sizes.where(fits), "node").select(F.col("node").alias("group"), "id"))
         large = level.join(sizes.where(~fits), "node").select("node", "id", "n", "weight", "least")
         if depth == LAST_DEPTH or sizes.where(~fits).isEmpty():

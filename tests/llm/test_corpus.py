@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tablewise.llm import near_copies
 from tablewise.llm.chat import format_conversations, read_conversations
 from tablewise.llm.exact_copies import group_contents, mark_copies
 from tablewise.llm.language import fit_language_model, identify_language
@@ -111,6 +112,17 @@ def test_near_copies(docs, texts, words):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_copy_groups(docs, words).collect()} == {i: (len(sets[i]), group[i]) for i in texts}
 
 
+def test_near_copies_in_large_nodes(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "NODE_DOCUMENTS", 2)  # three documents are too many to compare at once
+    chosen, rows = random.Random(5), []
+    for group in range(20):
+        words = [f"w{chosen.randrange(10**6)}" for _ in range(1000)]
+        relative = [f"{w}x" if n % 100 == 0 else w for n, w in enumerate(words)]  # similarity 0.9
+        rows += [(3 * group + n, " ".join(w)) for n, w in enumerate((words, [*words, "end"], relative))]
+    found = {r.doc_id: r.component_id for r in near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: i - i % 3 for i, _ in rows}
+
+
 def test_repeated_bytes_go(docs, texts):
     seen, want = set(), {}
     for i, text in texts.items():
