@@ -5,8 +5,10 @@ random orders.  A tree branches documents by the value of a few tokens chosen at
 each node, so similar documents stay together; expected branches times
 similarity is one at the threshold, which keeps a pair alive however deep the
 tree grows.  Nodes with few documents are compared exhaustively on whole
-shingle sets, larger ones branch again, and independent trees are repeated until
-a pair at the threshold is missed in about one of ten thousand cases.
+shingle sets, larger ones branch again.  The deeper a tree, the likelier it parts a
+pair, so documents of large nodes get further trees of their own.  At a threshold of
+80 percent a pair that just reaches it is missed in one of ten thousand cases at most,
+at every depth (by the odds of branching, for 128 independent tokens).
 """
 
 from __future__ import annotations
@@ -22,7 +24,8 @@ from tablewise.llm.components import connected_components
 from tablewise.llm.shingles import MINWISE_TOKENS, minwise_tokens, set_digest, shingle_set, similarity_forest
 from tablewise.llm.storage import materialize
 
-TREES = 10
+TREES = 14
+FURTHER_TREES = 26
 FIRST_DEPTH = 4
 LAST_DEPTH = 10
 NODE_DOCUMENTS = 4096
@@ -57,6 +60,10 @@ def _branches(percent: int) -> Column:
     return F.explode(F.when(second, F.array(child(1), child(2))).otherwise(F.array(child(1))))
 
 
+def _roots(tokens: DataFrame, trees: range) -> DataFrame:
+    return tokens.select("id", "n_shingles", "tokens", F.explode(F.array(*(F.xxhash64(F.lit(f"tree {t}")) for t in trees))).alias("node"))
+
+
 def _grow(rows: DataFrame, levels: int, percent: int) -> DataFrame:
     for _ in range(levels):
         rows = rows.select("id", "n_shingles", "tokens", _branches(percent).alias("node"))
@@ -92,8 +99,7 @@ def _compare(groups: DataFrame, texts: DataFrame, words: int, percent: int) -> D
 def _node_groups(tokens: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Nodes to compare as (group, id): small ones, and those still large at the last depth."""
     fits = F.expr(f"n = 2 or n <= {NODE_DOCUMENTS} and weight <= {NODE_SHINGLES}")
-    roots = tokens.select("id", "n_shingles", "tokens", F.explode(F.array(*(F.xxhash64(F.lit(f"tree {t}")) for t in range(TREES)))).alias("node"))
-    level, small, large = _grow(roots, FIRST_DEPTH, percent), [], None
+    level, small, large = _grow(_roots(tokens, range(TREES)), FIRST_DEPTH, percent), [], None
     for depth in range(FIRST_DEPTH, LAST_DEPTH + 1, 2):
         level = materialize(level, "level")
         sizes = level.groupBy("node").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("weight"), F.min("id").alias("least"), F.sum(F.xxhash64("id") % 2**40).alias("members"))
@@ -106,6 +112,9 @@ def _node_groups(tokens: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]
         if depth == LAST_DEPTH or sizes.where(~fits).isEmpty():
             break
         level = _grow(large.select("node", "id").join(tokens, "id"), 2, percent)
+        if depth == FIRST_DEPTH:
+            crowded = tokens.join(large.select("id").distinct(), "id", "left_semi")
+            level = level.union(_grow(_roots(crowded, range(TREES, TREES + FURTHER_TREES)), depth + 2, percent))
     groups = small[0]
     for more in small[1:]:
         groups = groups.union(more)

@@ -115,9 +115,9 @@ def test_near_copies(docs, texts, words):
 def test_near_copies_in_large_nodes(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "NODE_DOCUMENTS", 2)  # three documents are too many to compare at once
     chosen, rows = random.Random(5), []
-    for group in range(20):
+    for group in range(250):
         words = [f"w{chosen.randrange(10**6)}" for _ in range(1000)]
-        relative = [f"{w}x" if n % 100 == 0 else w for n, w in enumerate(words)]  # similarity 0.9
+        relative = [f"{w}x" if n % 50 == 0 else w for n, w in enumerate(words)]  # similarity 0.82
         rows += [(3 * group + n, " ".join(w)) for n, w in enumerate((words, [*words, "end"], relative))]
     found = {r.doc_id: r.component_id for r in near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {i: i - i % 3 for i, _ in rows}
