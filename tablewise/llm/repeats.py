@@ -7,11 +7,14 @@ than once need comparing, and an anchor whose whole surroundings are repeated is
 settled by their hash alone.  What remains are places where copies begin to
 differ: their windows, suffixes cut at ``WINDOW`` bytes, are put in order by
 prefix polynomial hashes with a merge sort; neighbours with equal hashes are
-verified byte by byte.
+verified byte by byte.  An anchor with very many different surroundings is not held
+in one task: its windows are spread by a 128-bit digest of their own bytes, and each
+is repeated when the same digest has an earlier place.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +27,7 @@ from tablewise.llm.storage import materialize
 WINDOW = 100
 ANCHOR = 32
 CHUNK_BYTES = 2_000_000
+HELD_PLACES = 20_000
 
 _CODES = np.random.default_rng(19770301).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0xD1342543DE82EF95
@@ -117,8 +121,16 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch([pa.array(doc, pa.int64()), *(pa.array(v) for v in found.values()), pa.array(settled)], ["doc_id", *found, "settled"])
 
 
-def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For places sorted by (anchor, doc_id, position): those repeated entirely, and those to compare."""
+def _settle(batches: Iterator[pa.RecordBatch], most: int = HELD_PLACES) -> Iterator[pa.RecordBatch]:
+    """For places sorted by (anchor, doc_id, position): those repeated entirely, and those to compare.
+
+    Places of an anchor with more than ``most`` different surroundings are marked as
+    frequent and passed on as they come.
+    """
+    names = ["doc_id", "position", "first", "last", "anchor"]
+
+    def marked(table: pa.Table, ask: np.ndarray, frequent: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([*(pa.array(table[n].to_numpy()) for n in names), pa.array(ask), pa.array(frequent)], [*names, "ask", "frequent"])
 
     def settle(table: pa.Table) -> pa.RecordBatch:
         c = {name: table[name].to_numpy() for name in table.column_names}
@@ -138,18 +150,47 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             same = np.diff(anchor[rest]) == 0
             ask[live[rest[np.r_[False, same] | np.r_[same, False]]]] = True
         keep = settled | ask
-        names = ["doc_id", "position", "first", "last", "anchor"]
-        return pa.record_batch([*(pa.array(c[n][keep]) for n in names), pa.array(ask[keep])], [*names, "ask"])
+        return marked(table.filter(pa.array(keep)), ask[keep], np.zeros(keep.sum(), bool))
+
+    def fold(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Of one anchor's places: the first with each surroundings, and the repeated ones."""
+        same = np.r_[False, (np.diff(table["doc_id"].to_numpy()) == 0) & (np.diff(table["position"].to_numpy()) == 0)]
+        settled = table["settled"].to_numpy()
+        live = np.flatnonzero(~same & ~settled)
+        first = np.zeros(len(same), bool)
+        first[live[np.unique(table["around"].to_numpy()[live], return_index=True)[1]]] = True
+        return first, ~first & (~same | settled)
 
     held: pa.Table | None = None
+    common, seen, edge = None, np.zeros(0, np.int64), (0, 0)
     for batch in batches:
         table = pa.Table.from_batches([batch])
+        if common is not None:
+            more = table.slice(0, int(np.searchsorted(table["anchor"].to_numpy(), common, side="right")))
+            if more:
+                later = (more["doc_id"].to_numpy() != edge[0]) | (more["position"].to_numpy() != edge[1])  # a repeated row isn't later
+                again = more["settled"].to_numpy() | (np.isin(more["around"].to_numpy(), seen) & later)
+                yield marked(more, np.zeros(len(again), bool), ~again)
+            table = table.slice(more.num_rows)
+            if not table:
+                continue
+            common = None
         table = pa.concat_tables([held, table]) if held else table
         anchors = table["anchor"].to_numpy()
         cut = int(np.searchsorted(anchors, anchors[-1])) if len(anchors) else 0  # the last group may go on
         if cut:
             yield settle(table.slice(0, cut))
         held = table.slice(cut)
+        if held.num_rows > most:
+            first, again = fold(held)
+            if again.any():
+                yield marked(held.filter(pa.array(again)), np.zeros(again.sum(), bool), np.zeros(again.sum(), bool))
+            held = held.filter(pa.array(first))
+            if held.num_rows > most:
+                yield marked(held, np.zeros(len(held), bool), np.ones(len(held), bool))
+                common, seen = held["anchor"][0].as_py(), held["around"].to_numpy()
+                edge = (held["doc_id"][-1].as_py(), held["position"][-1].as_py())
+                held = None
     if held:
         yield settle(held)
 
@@ -166,6 +207,28 @@ def _show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([*(pa.array(columns[n], pa.int64()) for n in ("anchor", "doc_id", "position", "first")), pa.array(columns["bytes"], pa.binary())], list(columns))
 
 
+def _show_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A digest of every window of the places that ``_show`` gives."""
+    for shown in batches:
+        for at in range(0, shown.num_rows, 2000):
+            batch = shown.slice(at, 2000)
+            parts = batch["bytes"].to_pylist()
+            counts = np.array([len(p) - WINDOW + 1 for p in parts])
+            digests = [hashlib.blake2b(p[i : i + WINDOW], digest_size=16).digest() for p in parts for i in range(len(p) - WINDOW + 1)]
+            inside = np.arange(len(digests)) - np.repeat(np.cumsum(counts) - counts, counts)
+            doc_id, position, first = (np.repeat(batch[n].to_numpy(), counts) for n in ("doc_id", "position", "first"))
+            yield pa.record_batch([pa.array(digests, pa.binary()), *map(pa.array, (doc_id, position, first + inside))], ["digest", "doc_id", "position", "start"])
+
+
+def _compare_windows(shown: DataFrame) -> DataFrame:
+    """The bytes to remove around frequent anchors: each window is compared with its earliest place."""
+    windows = materialize(shown.mapInArrow(_show_windows, "digest binary, doc_id long, position long, start long"), "windows")
+    earliest = windows.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("earliest"), F.count("*").alias("n")).where("n > 1")
+    again = windows.join(earliest, "digest").where(F.struct("doc_id", "start") > F.col("earliest"))
+    # All windows of a place hold its anchor, so what they cover together has no gap.
+    return again.groupBy("doc_id", "position").agg(F.min("start").alias("start"), (F.max("start") + WINDOW).alias("end")).drop("position")
+
+
 def repeated_windows(groups: np.ndarray, offsets: np.ndarray, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Part number and start of every window that an earlier part of its group has too.
 
@@ -244,7 +307,7 @@ def _cut(batches: Iterator[pa.RecordBatch], as_text: bool = False) -> Iterator[p
         )
 
 
-def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, as_text: bool = False, held_places: int = HELD_PLACES) -> DataFrame:
     """Replace ``text`` by ``kept_bytes``, ``n_bytes`` and ``removed`` ([start, end) spans of its UTF-8 bytes).
 
     A byte is removed when it is covered by a string of 100 bytes that also starts
@@ -253,14 +316,21 @@ def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     empty.  ``doc_id`` is a whole number; rows that share one count as one document
     and should have equal texts, and rows without one are left whole.  With ``as_text``
     the rest is returned as ``text``, without the bytes of characters cut in two.
+    ``held_places`` bounds the places a task compares at once; the result is the same.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and octet_length(text) >= 100")
     places = texts.mapInArrow(_find_anchors, _PLACES).repartition("anchor").sortWithinPartitions("anchor", "doc_id", "position")
-    places = materialize(places.mapInArrow(_settle, "doc_id long, position long, first long, last long, anchor long, ask boolean"), "places")
-    asked = places.where("ask").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "position", "first", "last")).alias("asked"))
-    shown = texts.join(asked, "doc_id").mapInArrow(_show, "anchor long, doc_id long, position long, first long, bytes binary")
-    found = shown.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "position").mapInArrow(_resolve, "doc_id long, start long, end long")
-    spans = found.union(places.where("not ask").select("doc_id", F.col("first").alias("start"), (F.col("last") + WINDOW).alias("end")))
+    places = materialize(places.mapInArrow(lambda batches: _settle(batches, held_places), "doc_id long, position long, first long, last long, anchor long, ask boolean, frequent boolean"), "places")
+
+    def show(chosen: DataFrame) -> DataFrame:
+        asked = chosen.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "position", "first", "last")).alias("asked"))
+        return texts.join(asked, "doc_id").mapInArrow(_show, "anchor long, doc_id long, position long, first long, bytes binary")
+
+    found = show(places.where("ask")).repartition("anchor").sortWithinPartitions("anchor", "doc_id", "position").mapInArrow(_resolve, "doc_id long, start long, end long")
+    frequent = places.where("frequent")
+    if not frequent.isEmpty():
+        found = found.union(_compare_windows(show(frequent)))
+    spans = found.union(places.where("not ask and not frequent").select("doc_id", F.col("first").alias("start"), (F.col("last") + WINDOW).alias("end")))
     spans = materialize(spans.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")), "spans")
     rest = [f for f in docs.schema.fields if f.name not in ("text", "spans", "kept_bytes", "n_bytes", "removed")]
     joined = docs.select(*(f.name for f in rest), "text").join(spans.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left").drop("_id")

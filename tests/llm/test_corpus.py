@@ -4,11 +4,12 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tablewise.llm import near_copies
+from tablewise.llm import near_copies, repeats
 from tablewise.llm.chat import format_conversations, read_conversations
 from tablewise.llm.exact_copies import group_contents, mark_copies
 from tablewise.llm.language import fit_language_model, identify_language
@@ -123,7 +124,24 @@ def test_near_copies_in_large_nodes(spark, monkeypatch):
     assert found == {i: i - i % 3 for i, _ in rows}
 
 
-def test_repeated_bytes_go(docs, texts):
+def test_places_of_a_frequent_anchor_are_not_held():
+    taken = []
+
+    def batches():
+        for n in range(20):
+            taken.append(n)
+            place = np.arange(n * 10_000, (n + 1) * 10_000)
+            columns = {"doc_id": place, "position": place % 50, "first": place % 50, "last": place % 50, "anchor": place * 0 + 7, "around": place, "settled": place < 0}
+            yield pa.record_batch([pa.array(c) for c in columns.values()], list(columns))
+
+    found = repeats._settle(batches())
+    rows = next(found).num_rows
+    assert len(taken) < 5
+    assert rows + sum(b.num_rows for b in found) == 200_000
+
+
+@pytest.mark.parametrize("limits", [{}, {"held_places": 1}])
+def test_repeated_bytes_go(docs, texts, limits):
     seen, want = set(), {}
     for i, text in texts.items():
         raw = (text or "").encode()
@@ -133,7 +151,7 @@ def test_repeated_bytes_go(docs, texts):
                 gone[at : at + 100] = b"\1" * 100
             seen.add(raw[at : at + 100])
         want[i] = bytes(b for b, g in zip(raw, gone) if not g)
-    assert {r.doc_id: bytes(r.kept_bytes) for r in remove_repeats(docs).collect()} == want
+    assert {r.doc_id: bytes(r.kept_bytes) for r in remove_repeats(docs, **limits).collect()} == want
 
 
 def test_vector_links(spark):
