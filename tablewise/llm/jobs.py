@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewise.llm.centroids import cluster_vectors
 from tablewise.llm.chat import format_conversations, read_conversations
 from tablewise.llm.exact_copies import mark_copies
 from tablewise.llm.language import fit_language_model, identify_language
@@ -15,6 +16,7 @@ from tablewise.llm.quality import fit_quality_model, score_quality
 from tablewise.llm.repeats import remove_repeats
 from tablewise.llm.trie_bpe import decode_ids, encode_texts
 from tablewise.llm.vector_links import link_vectors
+from tablewise.llm.whitening import whiten_vectors
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -102,3 +104,22 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.sha2("loss_text", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's nearest of 40 centroids after five rounds, with the spread of its cluster and of all."""
+    assigned, centroids = cluster_vectors(_table(spark, root, "embeddings"))
+    told = centroids.select(
+        "cluster",
+        "cluster_inertia",
+        F.sum("cluster_inertia").over(Window.partitionBy()).alias("inertia"),
+        F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256"),
+    )
+    return assigned.join(F.broadcast(told), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector on its 32 leading principal components, each scaled to variance one."""
+    found = whiten_vectors(_table(spark, root, "embeddings"))
+    places = found.select("vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "on"))
+    return places.select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "on.whitened", "on.explained", "identity_error")
