@@ -12,6 +12,8 @@ from tablewise.llm.language import fit_language_model, identify_language
 from tablewise.llm.language_model import score_texts
 from tablewise.llm.near_copies import near_copy_groups
 from tablewise.llm.packing import cut_documents, pack_pieces
+from tablewise.llm.private_data import KINDS, find_private_data, fit_tagger
+from tablewise.llm.private_examples import labelled_examples
 from tablewise.llm.quality import fit_quality_model, score_quality
 from tablewise.llm.repeats import remove_repeats
 from tablewise.llm.trie_bpe import decode_ids, encode_texts
@@ -123,3 +125,16 @@ def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
     found = whiten_vectors(_table(spark, root, "embeddings"))
     places = found.select("vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "on"))
     return places.select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "on.whitened", "on.explained", "identity_error")
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: how much the strict patterns find, and all places, also those the tagger adds.
+
+    Places are told as kind:start:end, joined by commas.
+    """
+    tagger = fit_tagger(labelled_examples(spark))
+    found = find_private_data(_table(spark, root, "documents").select("doc_id", "text"), tagger)
+    strict = F.filter("spans", lambda s: s["strict"])
+    told = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
+    count = lambda kind: F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, KINDS), F.sha2(told(strict), 256).alias("base_sha256"), told("spans").alias("spans"))

@@ -61,6 +61,7 @@ def _iterate(matrix: np.ndarray, start: float, known: np.ndarray, seed: int, siz
             vector = np.linalg.solve(matrix - (value + 1e-15 * size) * np.eye(len(matrix)), vector)
         if not np.isfinite(vector).all():
             break
+        vector /= np.abs(vector).max()  # the norm of huge numbers would overflow
     return best
 
 
