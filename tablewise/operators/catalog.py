@@ -88,6 +88,11 @@ def menu_categories(menu: DataFrame) -> DataFrame:
     )
 
 
+def menu_counts(menu: DataFrame) -> DataFrame:
+    """Total and available menu items as one row."""
+    return menu.agg(F.count("*").alias("item_count"), F.count_if(F.col("is_available")).alias("available_count"))
+
+
 def menu_by_category(menu: DataFrame, categories: DataFrame, category_id: int | None = None, available: bool = True) -> DataFrame:
     """Items joined to their active category, by display order and name."""
     picked = menu.where(F.col("is_available") == available) if available is not None else menu

@@ -138,6 +138,19 @@ def loyalty_movements(ledger: DataFrame) -> DataFrame:
     )
 
 
+def closing_accounts(guests: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every loyalty account as the last accepted request of ``ledger`` leaves it."""
+    closing = ledger.where("accepted").groupBy("guest_id").agg(
+        F.max_by(F.struct("balance_after", "lifetime_after", "tier_after"), F.struct("ts", "seq")).alias("_c")
+    )
+    return guests.where(F.col("program_id").isNotNull()).join(closing, guests.id == closing.guest_id, "left").select(
+        "id", "program_id",
+        F.coalesce(F.col("_c.balance_after"), F.col("points_balance")).alias("points_balance"),
+        F.coalesce(F.col("_c.lifetime_after"), F.col("lifetime_points")).alias("lifetime_points"),
+        F.coalesce(F.col("_c.tier_after"), F.col("tier")).alias("tier"),
+    )
+
+
 def customer_loyalty_history(movements: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` newest loyalty movements of every guest."""
     w = Window.partitionBy("guest_id").orderBy(F.desc("at"), F.desc("seq"))

@@ -304,6 +304,24 @@ def reservation_admit(requests: DataFrame) -> DataFrame:
     )
 
 
+def reservation_outcomes(reservations: DataFrame, orders: DataFrame, as_of: str) -> DataFrame:
+    """Close confirmed bookings before ``as_of``: completed if the guest ordered that day, else a no-show.
+
+    ``orders`` are those not cancelled, repeats allowed.  They are reduced to the smallest id per guest and
+    day before the join, so each booking meets at most one row.
+    """
+    by_day = orders.where("customer_id is not null").groupBy(F.col("customer_id").alias("guest_id"), F.to_date("created_at").alias("slot_date")).agg(F.min("id").alias("order_id"))
+    known = reservations.where("status = 'confirmed'").select("seq", "guest_id", "slot_date").join(by_day, ["guest_id", "slot_date"], "left")
+    ahead = F.col("slot_date") >= F.lit(as_of).cast("date")
+    status = F.when(ahead, "confirmed").when(F.col("order_id").isNotNull(), "completed").otherwise("no-show")
+    return known.select("seq", "guest_id", "slot_date", status.alias("status"), F.when(~ahead, F.col("order_id")).alias("order_id"))
+
+
+def table_sections(tables: DataFrame) -> DataFrame:
+    """Distinct sections of active tables in order of their characters, null last."""
+    return tables.where("is_active").select("section").distinct().orderBy(F.asc_nulls_last("section"))
+
+
 def reservation_list(reservations: DataFrame, guests: DataFrame, tables: DataFrame, date: str, status: str | None = None) -> DataFrame:
     """Admitted reservations of a day with guest name, phone and table number."""
     picked = reservations.where(F.col("admitted") & (F.col("slot_date") == F.lit(date).cast("date")))

@@ -358,6 +358,11 @@ def staff_directory(staff: DataFrame) -> DataFrame:
     )
 
 
+def staff_headcount(staff: DataFrame) -> DataFrame:
+    """Total and active staff as one row."""
+    return staff.agg(F.count("*").alias("total_staff"), F.count_if(F.col("is_active")).alias("active_staff"))
+
+
 def user_directory(staff: DataFrame) -> DataFrame:
     """Accounts with a known role, newest first."""
     return (

@@ -66,6 +66,14 @@ SELECT NULL, COUNT(*), COUNT(*) FILTER (WHERE is_available) FROM menu_items
 """
 
 
+def menu_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Total and available menu items."""
+    return catalog.menu_counts(Venue(spark, root).menu_items)
+
+
+MENU_COUNTS_SQL = "SELECT COUNT(*) AS item_count, COUNT(*) FILTER (WHERE is_available) AS available_count FROM menu_items"
+
+
 def menu_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Available items joined to the category list derived from the menu."""
     menu = Venue(spark, root).menu_items

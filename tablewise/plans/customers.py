@@ -65,18 +65,7 @@ def loyalty_ledger(spark: SparkSession, root: str) -> DataFrame:
     path = write_parquet(ledger_of(v), new_snapshot_path(spark, f"{v.scope}/loyalty_requests"))
     decided = spark.read.parquet(path)
     write_parquet(customers.loyalty_movements(decided), new_snapshot_path(spark, f"{v.scope}/loyalty_movements"))
-    closing = decided.where("accepted").groupBy("guest_id").agg(
-        F.max_by(F.struct("balance_after", "lifetime_after", "tier_after"), F.struct("ts", "seq")).alias("_c")
-    )
-    accounts = v.guests.where(F.col("program_id").isNotNull()).join(
-        closing, v.guests.id == closing.guest_id, "left"
-    ).select(
-        "id", "program_id",
-        F.coalesce(F.col("_c.balance_after"), F.col("points_balance")).alias("points_balance"),
-        F.coalesce(F.col("_c.lifetime_after"), F.col("lifetime_points")).alias("lifetime_points"),
-        F.coalesce(F.col("_c.tier_after"), F.col("tier")).alias("tier"),
-    )
-    write_parquet(accounts, new_snapshot_path(spark, f"{v.scope}/loyalty_accounts"))
+    write_parquet(customers.closing_accounts(v.guests, decided), new_snapshot_path(spark, f"{v.scope}/loyalty_accounts"))
     write_parquet(decided.where(~F.col("accepted")), new_snapshot_path(spark, f"{v.scope}/loyalty_rejections"))
     return decided.select("seq", "guest_id", "accepted", "reject_reason", "balance_after", "lifetime_after", "tier_after")
 

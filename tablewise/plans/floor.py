@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewise.operators import floor
 from tablewise.plans._sql import LINES, ORDERS
-from tablewise.sources.store import new_snapshot_path, write_parquet
+from tablewise.sources.store import new_snapshot_path, write_and_read, write_parquet
 from tablewise.sources.tables import Venue
 
 
@@ -119,6 +119,36 @@ FROM j
 """
 
 
+def reservation_outcomes(spark: SparkSession, root: str, as_of: str = "2024-12-31") -> DataFrame:
+    """Close past bookings as completed or no-show and write the next reservations table."""
+    v = Venue(spark, root)
+    admitted = reservations_of(v).where("admitted")
+    orders = v.raw("pos_orders").where(F.coalesce(F.col("status") != "cancelled", F.lit(True)))
+    decided = write_and_read(floor.reservation_outcomes(admitted, orders, as_of), f"{v.scope}/reservation_outcomes")
+    closed = decided.select("seq", F.col("status").alias("_closed"))
+    following = admitted.join(closed, "seq", "left").withColumn("status", F.coalesce("_closed", "status")).drop("_closed")
+    write_parquet(following, new_snapshot_path(spark, f"{v.scope}/reservations"))
+    return decided
+
+
+RESERVATION_OUTCOMES_SQL = f"""
+WITH a AS ({RESERVATION_ADMIT_SQL}),
+o AS (SELECT customer_id, CAST(created_at AS DATE) AS day, MIN(id) AS id FROM pos_orders WHERE status IS DISTINCT FROM 'cancelled' GROUP BY 1, 2)
+SELECT seq, guest_id, slot_date,
+       CASE WHEN slot_date >= DATE '2024-12-31' THEN 'confirmed' WHEN o.id IS NOT NULL THEN 'completed' ELSE 'no-show' END AS status,
+       CASE WHEN slot_date < DATE '2024-12-31' THEN o.id END AS order_id
+FROM a LEFT JOIN o ON o.customer_id = a.guest_id AND o.day = a.slot_date WHERE a.status = 'confirmed'
+"""
+
+
+def table_sections(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct sections of active tables."""
+    return floor.table_sections(Venue(spark, root).dining_tables)
+
+
+TABLE_SECTIONS_SQL = "SELECT DISTINCT section FROM dining_tables WHERE is_active"
+
+
 def reservation_list(spark: SparkSession, root: str, date: str = "2024-06-15", status: str | None = None) -> DataFrame:
     """Admitted reservations of a day with guest and table."""
     v = Venue(spark, root)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewise.operators import maintenance
+from tablewise.operators import maintenance, references
+from tablewise.operators.references import REFERENCES
 from tablewise.sources.schemas import SCHEMAS
 from tablewise.sources.store import new_snapshot_path, write_parquet
 from tablewise.sources.tables import Venue, check_schema, load_table
 
-VENUE_TABLES = list(SCHEMAS)
+# Recipes and payments come from other systems and are not part of the venue's own load.
+VENUE_TABLES = [name for name in SCHEMAS if name not in ("recipes", "recipe_ingredients", "payment_methods", "payments")]
 
 
 def load_check_counts(spark: SparkSession, root: str, tables: list[str] | None = None) -> DataFrame:
@@ -28,6 +30,23 @@ def validate_service_requests(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.validate_service_requests(Venue(spark, root).raw("service_requests"))
 
 
+def reference_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that point to nothing, for every reference between the tables."""
+    v = Venue(spark, root)
+    names = dict.fromkeys([*REFERENCES, *(target for columns in REFERENCES.values() for target in columns.values())])
+    return references.reference_audit({name: v.table(name) for name in names})
+
+
+REFERENCE_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, '{column}' AS column_name, '{target}' AS target_table, "
+    f"COUNT(*) FILTER (WHERE x.{column} IS NULL) AS null_rows, "
+    f"COUNT(x.{column}) FILTER (WHERE x.{column} NOT IN (SELECT id FROM {target})) AS dangling_rows, "
+    f"COUNT(DISTINCT x.{column}) FILTER (WHERE x.{column} NOT IN (SELECT id FROM {target})) AS dangling_values "
+    f"FROM (SELECT DISTINCT * FROM {name}) x"
+    for name, columns in REFERENCES.items() for column, target in columns.items()
+)
+
+
 VALIDATE_SERVICE_REQUESTS_SQL = """
 SELECT seq, kind, list_sort(list_filter([
     CASE WHEN kind = 'schedule' AND NOT COALESCE(day_of_week BETWEEN 0 AND 6, FALSE) THEN 'day_of_week' END,

@@ -9,7 +9,7 @@ from tablewise.functions.domain import day_range, through_midnight
 from tablewise.operators import sales, workforce
 from tablewise.operators.maintenance import delete_by_key
 from tablewise.plans._sql import ORDERS, ratio_sql, shifts_cte
-from tablewise.sources.store import ensure_checkpoint_dir, new_snapshot_path, write_parquet
+from tablewise.sources.store import ensure_checkpoint_dir, new_snapshot_path, write_and_read, write_parquet
 from tablewise.sources.tables import Venue
 
 
@@ -211,14 +211,23 @@ def staff_purge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def last_login(spark: SparkSession, root: str) -> DataFrame:
-    """Move each user's last login to their latest login seen in the clock-in log.
+    """Move each user's last login to their latest one in the log; write the next staff table.
 
     The service request log has no login command; a clock-in is the moment a
     staff member signs in at the till, so clock-in punches stand for logins.
     """
     v = Venue(spark, root)
-    logins = v.requests_of("clock_in").select(F.col("subject_id").alias("user_id"), F.col("ts").alias("at"))
-    return workforce.last_login(v.staff_users, logins).select("id", "username", "last_login")
+    logins = v.raw("service_requests").where("kind = 'clock_in'").select(F.col("subject_id").alias("user_id"), F.col("ts").alias("at"))
+    staff = write_and_read(workforce.last_login(v.staff_users, logins).select(*v.staff_users.columns), f"{v.scope}/staff_users")
+    return staff.select(F.col("id").alias("user_id"), "last_login")
+
+
+def staff_headcount(spark: SparkSession, root: str) -> DataFrame:
+    """Total and active staff."""
+    return workforce.staff_headcount(Venue(spark, root).staff_users)
+
+
+STAFF_HEADCOUNT_SQL = "SELECT COUNT(*) AS total_staff, COUNT(*) FILTER (WHERE is_active) AS active_staff FROM staff_users"
 
 
 def staff_hours(spark: SparkSession, root: str) -> DataFrame:
@@ -295,7 +304,7 @@ FROM staff_users u LEFT JOIN b ON b.user_id = u.id
 
 LAST_LOGIN_SQL = """
 WITH l AS (SELECT subject_id, MAX(ts) AS at FROM service_requests WHERE kind = 'clock_in' GROUP BY 1)
-SELECT u.id, u.username, CASE WHEN l.at IS NULL THEN u.last_login WHEN u.last_login IS NULL THEN l.at
+SELECT u.id AS user_id, CASE WHEN l.at IS NULL THEN u.last_login WHEN u.last_login IS NULL THEN l.at
                               ELSE GREATEST(u.last_login, l.at) END AS last_login
 FROM staff_users u LEFT JOIN l ON l.subject_id = u.id
 """

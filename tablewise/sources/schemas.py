@@ -247,6 +247,50 @@ STAFF_REVIEWS = _schema(
     ("created_at", TimestampNTZType()),
 )
 
+RECIPES = _schema(
+    ("id", LongType()),
+    ("menu_item_id", LongType()),
+    ("name", StringType()),
+    ("instructions", StringType()),
+    ("preparation_time", IntegerType()),
+    ("cooking_time", IntegerType()),
+    ("serving_size", IntegerType()),
+    ("created_at", TimestampNTZType()),
+    ("updated_at", TimestampNTZType()),
+)
+
+RECIPE_INGREDIENTS = _schema(
+    ("id", LongType()),
+    ("recipe_id", LongType()),
+    ("inventory_id", LongType()),
+    ("quantity", MONEY),
+    ("unit", StringType()),
+    ("waste_percentage", RATE),
+    ("created_at", TimestampNTZType()),
+)
+
+PAYMENT_METHODS = _schema(
+    ("id", LongType()),
+    ("name", StringType()),
+    ("type", StringType()),
+    ("fee_percentage", RATE),
+    ("is_active", BooleanType()),
+    ("created_at", TimestampNTZType()),
+)
+
+PAYMENTS = _schema(
+    ("id", LongType()),
+    ("order_id", LongType()),
+    ("payment_method_id", LongType()),
+    ("amount", MONEY),
+    ("tip_amount", MONEY),
+    ("transaction_id", StringType()),
+    ("status", StringType()),
+    ("notes", StringType()),
+    ("processed_by", LongType()),
+    ("created_at", TimestampNTZType()),
+)
+
 # Every source table of the venue model, by file name.
 SCHEMAS: dict[str, StructType] = {
     "menu_items": MENU_ITEMS,
@@ -261,11 +305,16 @@ SCHEMAS: dict[str, StructType] = {
     "stock_movements": STOCK_MOVEMENTS,
     "service_requests": SERVICE_REQUESTS,
     "staff_reviews": STAFF_REVIEWS,
+    "recipes": RECIPES,
+    "recipe_ingredients": RECIPE_INGREDIENTS,
+    "payment_methods": PAYMENT_METHODS,
+    "payments": PAYMENTS,
 }
 
 # Column whose equal values mark exact copies in exports that may repeat rows.
 COPY_KEYS: dict[str, str] = {
     "pos_orders": "id",
     "pos_order_lines": "id",
+    "payments": "id",
     "service_requests": "seq",
 }

@@ -64,6 +64,15 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return path
 
 
+def write_and_read(df: DataFrame, dataset: str) -> DataFrame:
+    """Write ``df`` as a new snapshot of ``dataset`` and read it back.
+
+    The rows are computed once, have no lineage behind them and survive the loss of executors.
+    """
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(write_parquet(df, new_snapshot_path(spark, dataset)))
+
+
 def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as CSV with a header to a fresh ``path``, keeping every value exactly.
 
