@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from tablewise.operators.folds import Fold, ordered_fold, value
+from tablewise.functions.domain import TABLE_STATUSES
 
 
 def _current_orders(tables: DataFrame, orders: DataFrame) -> DataFrame:
@@ -114,115 +113,67 @@ def floor_counts(tables: DataFrame) -> DataFrame:
     )
 
 
-OCCUPANCY_SCHEMA = StructType(
-    [
-        StructField("table_id", LongType()),
-        StructField("status", StringType()),
-        StructField("current_order_id", LongType()),
-        StructField("occupied_since", TimestampNTZType()),
-        StructField("current_waiter_id", LongType()),
-    ]
-)
-
-# Order in which events at the same instant apply.
-EVENT_ORDER = {"init": 0, "placed": 1, "closed": 2, "status": 3}
-
-
-class TableReplay(Fold):
-    """Replay a table's events on top of its stored state; emit the final state."""
-
-    def begin(self, row):
-        return {"table_id": int(row.table_id), "status": None, "order": None, "since": None, "waiter": None}
-
-    def step(self, s, row):
-        event = row.event
-        if event == "init":
-            s["status"] = value(row.status)
-            s["order"] = value(row.order_id)
-            s["since"] = value(row.at_init)
-            s["waiter"] = value(row.waiter_id)
-        elif event == "placed":
-            s["status"], s["order"], s["since"] = "occupied", int(row.order_id), value(row.at)
-        elif event == "closed":
-            if s["order"] is not None and int(s["order"]) == int(row.order_id):
-                s["status"], s["order"], s["since"] = "available", None, None
-        elif event == "status":
-            new = value(row.status)
-            if new == "occupied":
-                s["status"], s["since"] = "occupied", value(row.at)
-            elif new == "available":
-                s["status"], s["order"], s["since"] = "available", None, None
-            elif new in ("reserved", "cleaning", "maintenance"):
-                s["status"] = new
-        return []
-
-    def end(self, s):
-        order = None if s["order"] is None else int(s["order"])
-        waiter = None if s["waiter"] is None else int(s["waiter"])
-        since = None if s["since"] is None else s["since"]
-        return [(s["table_id"], s["status"], order, since, waiter)]
-
-
-def occupancy_events(tables: DataFrame, orders: DataFrame, status_changes: DataFrame) -> DataFrame:
-    """All floor events in one shape: stored state, orders placed and closed, manual status changes."""
-    cols = ["table_id", "at", "rank", "tiebreak", "event", "status", "order_id", "waiter_id", "at_init"]
-    init = tables.select(
-        F.col("id").alias("table_id"),
-        F.lit(None).cast("timestamp_ntz").alias("at"),
-        F.lit(EVENT_ORDER["init"]).alias("rank"),
-        F.lit(0).cast("bigint").alias("tiebreak"),
-        F.lit("init").alias("event"),
-        "status",
-        F.col("current_order_id").alias("order_id"),
-        F.col("current_waiter_id").alias("waiter_id"),
-        F.col("occupied_since").alias("at_init"),
+def newest_events(orders: DataFrame, status_changes: DataFrame) -> DataFrame:
+    """Per table, the last order placed and the last manual change of each kind.
+
+    These are all that the final floor state depends on.  They are maxima, so repeated rows
+    don't matter, Spark combines them before the shuffle, and a stream can keep them as its
+    state whatever order the rows come in.
+    """
+    no = lambda kind: F.lit(None).cast(kind)
+    order, change = "struct<at:timestamp_ntz,id:bigint,closed_at:timestamp_ntz>", "struct<at:timestamp_ntz,seq:bigint,status:string>"
+    closed_at = F.when(F.col("status").isin("paid", "cancelled"), F.col("updated_at"))
+    placed = orders.where(F.col("table_id").isNotNull() & (F.col("order_type") == "dine-in")).select(
+        "table_id", F.struct(F.col("created_at").alias("at"), "id", closed_at.alias("closed_at")).cast(order).alias("placed"), no(change).alias("changed"),
     )
-    dine_in = orders.where(F.col("table_id").isNotNull() & (F.col("order_type") == "dine-in"))
-    placed = dine_in.select(
-        "table_id",
-        F.col("created_at").alias("at"),
-        F.lit(EVENT_ORDER["placed"]).alias("rank"),
-        F.col("id").alias("tiebreak"),
-        F.lit("placed").alias("event"),
-        F.lit(None).cast("string").alias("status"),
-        F.col("id").alias("order_id"),
-        F.lit(None).cast("bigint").alias("waiter_id"),
-        F.lit(None).cast("timestamp_ntz").alias("at_init"),
+    manual = status_changes.where(F.col("status").isin(*TABLE_STATUSES)).select(
+        F.col("subject_id").alias("table_id"), no(order).alias("placed"), F.struct(F.col("ts").alias("at"), "seq", "status").cast(change).alias("changed"),
     )
-    closed = dine_in.where(F.col("status").isin("paid", "cancelled") & F.col("updated_at").isNotNull()).select(
-        "table_id",
-        F.col("updated_at").alias("at"),
-        F.lit(EVENT_ORDER["closed"]).alias("rank"),
-        F.col("id").alias("tiebreak"),
-        F.lit("closed").alias("event"),
-        F.lit(None).cast("string").alias("status"),
-        F.col("id").alias("order_id"),
-        F.lit(None).cast("bigint").alias("waiter_id"),
-        F.lit(None).cast("timestamp_ntz").alias("at_init"),
+    of = lambda *kinds: F.max(F.when(F.col("changed.status").isin(*kinds), F.col("changed")))
+    others = [s for s in TABLE_STATUSES if s not in ("available", "occupied")]
+    return placed.unionByName(manual).groupBy("table_id").agg(
+        F.max("placed").alias("placed"), of("available").alias("freed"), of("occupied").alias("taken"), of(*others).alias("other")
     )
-    manual = status_changes.select(
-        F.col("subject_id").alias("table_id"),
-        F.col("ts").alias("at"),
-        F.lit(EVENT_ORDER["status"]).alias("rank"),
-        F.col("seq").alias("tiebreak"),
-        F.lit("status").alias("event"),
-        "status",
-        F.lit(None).cast("bigint").alias("order_id"),
-        F.lit(None).cast("bigint").alias("waiter_id"),
-        F.lit(None).cast("timestamp_ntz").alias("at_init"),
+
+
+def floor_state(tables: DataFrame, newest: DataFrame) -> DataFrame:
+    """Each table's status, order and clock after all events that ``newest`` stands for.
+
+    The last order placed stays current until it is closed or the table is freed by hand.
+    Events at the same time apply in the order placed, closed, changed by hand.
+    """
+    known = tables.join(newest, tables.id == newest.table_id, "left").drop(newest.table_id)
+    placed_at = F.col("placed.at")
+    after_order = lambda c: F.when(placed_at.isNull() | (F.col(f"{c}.at") >= placed_at), F.col(c))
+    known = known.withColumns({c: after_order(c) for c in ("freed", "taken", "other")})
+    # Closing an order that was no longer current, as the table had been freed before, does nothing.
+    closes = (F.col("placed.closed_at") >= placed_at) & (F.col("freed").isNull() | (F.col("freed.at") >= F.col("placed.closed_at")))
+    known = known.withColumn("closed_at", F.when(closes, F.col("placed.closed_at")))
+
+    def event(at: Column, rank: int, seq: Column, status: Column, since: Column) -> Column:
+        return F.when(at.isNotNull(), F.struct(at.alias("at"), F.lit(rank).alias("rank"), seq.cast("bigint").alias("seq"), status.alias("status"), since.alias("since")))
+
+    never = F.lit(None).cast("timestamp_ntz")
+    order_events = [
+        event(placed_at, 1, F.col("placed.id"), F.lit("occupied"), placed_at), event(F.col("closed_at"), 2, F.col("placed.id"), F.lit("available"), never),
+        event(F.col("freed.at"), 3, F.col("freed.seq"), F.lit("available"), never), event(F.col("taken.at"), 3, F.col("taken.seq"), F.lit("occupied"), F.col("taken.at")),
+    ]
+    clock = F.greatest(*order_events)  # nulls are skipped
+    status = F.greatest(*order_events, event(F.col("other.at"), 3, F.col("other.seq"), F.col("other.status"), never))
+    known = known.withColumn("clock", clock).withColumn("last", status)
+    ended = F.col("closed_at").isNotNull() | F.col("freed").isNotNull()
+    return known.select(
+        F.col("id").alias("table_id"),
+        F.when(F.col("last").isNull(), F.col("status")).otherwise(F.col("last.status")).alias("status"),
+        F.when(~ended, F.coalesce("placed.id", "current_order_id")).alias("current_order_id"),
+        F.when(F.col("clock").isNull(), F.col("occupied_since")).otherwise(F.col("clock.since")).alias("occupied_since"),
+        "current_waiter_id",
     )
-    known = tables.select(F.col("id").alias("table_id"))
-    events = placed.unionByName(closed).unionByName(manual).join(known, "table_id", "left_semi")
-    return init.select(*cols).unionByName(events.select(*cols))
 
 
 def table_occupancy(tables: DataFrame, orders: DataFrame, status_changes: DataFrame) -> DataFrame:
-    """Each table's final floor state after replaying its events in time order."""
-    events = occupancy_events(tables, orders, status_changes)
-    # The stored state sorts first: nulls come first in ascending order.
-    return ordered_fold(
-        events, ["table_id"], ["at", "rank", "tiebreak"], TableReplay(), OCCUPANCY_SCHEMA
-    )
+    """Each table's final floor state after all orders and manual status changes."""
+    return floor_state(tables, newest_events(orders, status_changes))
 
 
 def table_ingest(tables: DataFrame, requests: DataFrame) -> DataFrame:

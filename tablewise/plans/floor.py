@@ -59,7 +59,7 @@ def floor_counts(spark: SparkSession, root: str) -> DataFrame:
 def table_occupancy(spark: SparkSession, root: str) -> DataFrame:
     """Each table's final floor state after replaying orders and manual status changes."""
     v = Venue(spark, root)
-    return floor.table_occupancy(v.dining_tables, v.orders, v.requests_of("table_status"))
+    return floor.table_occupancy(v.dining_tables, v.raw("pos_orders"), v.raw("service_requests").where("kind = 'table_status'"))
 
 
 def table_ingest(spark: SparkSession, root: str, requests: DataFrame) -> DataFrame:
