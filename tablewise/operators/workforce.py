@@ -12,7 +12,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from tablewise.functions.domain import ROLE_NAMES, is_blank, role_name, weekday_name
+from tablewise.functions.domain import ROLE_NAMES, day_range, is_blank, role_name, weekday_name
 from tablewise.functions.money import average, sum_money, zero
 from tablewise.operators.folds import Fold, ordered_fold
 
@@ -68,6 +68,24 @@ def punch_outcomes(punches: DataFrame) -> DataFrame:
     )
 
 
+def punches_around(punches: DataFrame, start: str, end: str) -> DataFrame:
+    """The punches of a range of days, and the two more per user that decide how they pair.
+
+    These are the last punch before the range, which tells whether a shift was open, and the
+    first clock-out after it.  Both are grouped extremes, so the rest of the history is
+    reduced to a row per user before any shuffle.  Repeats are dropped within the range.
+    """
+    base = punches.select("subject_id", "seq", "ts", "kind")
+    within = day_range(F.col("ts"), start, end)
+    before = F.col("ts") < F.lit(start).cast("timestamp_ntz")
+    punch = F.struct("ts", "seq", "kind")
+    edges = base.where(~within).groupBy("subject_id").agg(
+        F.max(F.when(before, punch)).alias("last"), F.min(F.when(~before & (F.col("kind") == "clock_out"), punch)).alias("next")
+    )
+    kept = edges.select("subject_id", F.explode(F.array("last", "next")).alias("p")).where("p is not null")
+    return base.where(within).dropDuplicates(["seq"]).unionByName(kept.select("subject_id", "p.seq", "p.ts", "p.kind"))
+
+
 def pair_shifts(punches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Shifts from clock punches, and the refused punches with their reason."""
     outcomes = punch_outcomes(punches)

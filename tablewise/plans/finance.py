@@ -23,7 +23,10 @@ def profit_and_loss(spark: SparkSession, root: str, start: str = "2024-01-01", e
     v = Venue(spark, root)
     window = day_range if whole_end_day else through_midnight
     orders = v.orders_where(paid() & window(F.col("created_at"), start, end))
-    return finance.profit_and_loss(orders, v.expenses, v.stock_movements, _labor(v), start, end, whole_end_day)
+    punches = v.raw("service_requests").where(F.col("kind").isin("clock_in", "clock_out"))
+    shifts = workforce.pair_shifts(workforce.punches_around(punches, start, end))[0]
+    labor = workforce.labor_by_day(shifts, v.staff_users)
+    return finance.profit_and_loss(orders, v.expenses, v.stock_movements, labor, start, end, whole_end_day)
 
 
 def monthly_profit_and_loss(spark: SparkSession, root: str, first_month: str = "2023-01-01", last_month: str = "2024-12-01") -> DataFrame:

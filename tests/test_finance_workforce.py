@@ -1,6 +1,8 @@
 import pytest
 
+from tablewise.operators import workforce as workforce_ops
 from tablewise.plans import finance, workforce
+from tablewise.sources.tables import Venue
 from tests.conftest import assert_matches_sql
 
 CASES = [
@@ -73,3 +75,13 @@ def test_staff_ingest_unique_username_and_email(spark, root):
             names.add(r.username)
             emails.add(r.email)
             assert g.admitted and g.role_id == (r.role_id if r.role_id is not None else 4)
+
+
+def test_shifts_of_a_range_need_few_other_punches(spark, root):
+    v = Venue(spark, root)
+    punches = v.requests_of("clock_in", "clock_out")
+    for start, end in (("2024-01-01", "2024-03-31"), ("2023-07-04", "2023-07-04"), ("2022-01-01", "2022-02-01")):
+        within = f"clock_in >= '{start}' and clock_in < date_add('{end}', 1)"
+        near = workforce_ops.punches_around(v.raw("service_requests").where("kind in ('clock_in', 'clock_out')"), start, end)
+        got, want = (sorted(map(tuple, workforce_ops.pair_shifts(p)[0].where(within).collect())) for p in (near, punches))
+        assert got == want
