@@ -12,15 +12,19 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewise.llm.storage import materialize
+
 DOCUMENTS_PER_LANGUAGE = 2000
-MODEL_WORDS = 60_000
 LONGEST_GROUP = 5
 UNKNOWN = "und"
 
@@ -32,36 +36,44 @@ def _letter_groups(word: str, size: int) -> list[str]:
     return [word[i : i + size] for i in range(len(word) - size + 1)]
 
 
-def _rates(counts: dict[str, dict[str, int]], languages: list[str]) -> dict[str, list[float]]:
+class Rates:
     """Smoothed log frequency of every item in every language."""
-    totals = [sum(found.get(lang, 0) for found in counts.values()) + 0.5 * (len(counts) + 1) for lang in languages]
-    return {item: [math.log((found.get(lang, 0) + 0.5) / total) for lang, total in zip(languages, totals)] for item, found in counts.items()}
+
+    def __init__(self, items: pa.Table, languages: list[str]):
+        """``items``: (lang, item, count) rows."""
+        codes, names = pd.factorize(items["item"].to_pandas())
+        counts = np.full((len(names), len(languages)), 0.5)
+        np.add.at(counts, (codes, np.searchsorted(languages, items["lang"].to_pandas().to_numpy(str))), items["count"].to_numpy())
+        self.places = {name: place for place, name in enumerate(names)}
+        self.logs = np.log(counts / (counts.sum(axis=0) + 0.5)).astype(np.float32)
 
 
 class LanguageModel:
-    def __init__(self, word_counts: list[tuple[str, str, int]]):
-        """``word_counts``: (language, word, count) rows."""
-        self.languages = sorted({lang for lang, _, _ in word_counts})
-        words: dict[str, dict[str, int]] = defaultdict(dict)
-        groups: dict[int, dict[str, Counter]] = {n: defaultdict(Counter) for n in range(1, LONGEST_GROUP + 1)}
-        for lang, word, n in word_counts:
-            words[word][lang] = n
-            for size, found in groups.items():
-                for group in _letter_groups(word[:40], size):
-                    found[group][lang] += n
-        self.words = _rates(words, self.languages)
-        self.groups = {n: _rates({g: c for g, c in found.items() if n < 4 or c.total() > 2}, self.languages) for n, found in groups.items()}
-
-    def rate(self, word: str) -> list[float]:
+    """Words, and letter groups of one length each, with their rates per language."""
+
+    def __init__(self, words: pa.Table, groups: pa.Table):
+        self.languages = sorted(set(words["lang"].to_pylist()))
+        sizes = pc.utf8_length(groups["item"])
+        self.words = Rates(words, self.languages)
+        self.groups = {n: Rates(groups.filter(pc.equal(sizes, n)), self.languages) for n in range(1, LONGEST_GROUP + 1)}
+
+    def rate(self, word: str) -> np.ndarray:
         """Log frequencies of a word, by its longest known letter groups if it is unknown itself."""
-        if word in self.words:
-            return self.words[word]
+        place = self.words.places.get(word)
+        if place is not None:
+            return self.words.logs[place]
         for size in range(min(LONGEST_GROUP, len(word) + 2), 0, -1):
             table = self.groups[size]
-            known = [table[g] for g in _letter_groups(word, size) if g in table]
+            known = [table.places[g] for g in _letter_groups(word, size) if g in table.places]
             if known:
-                return [sum(column) / len(known) for column in zip(*known)]
-        return [0.0] * len(self.languages)
+                return table.logs[known].mean(axis=0)
+        return np.zeros(len(self.languages), np.float32)
+
+
+def _counted(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+    found = [(lang, item, n) for lang, items in counts.items() for item, n in items.items()]
+    if found:
+        yield pa.record_batch([pa.array(column) for column in zip(*found)], ["lang", "item", "n"])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,24 +81,37 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, Counter] = defaultdict(Counter)
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
             counts[lang].update(_WORD.findall(text.as_py().lower()))
-        found = [(lang, word, n) for lang, words in counts.items() for word, n in words.items()]
-        if found:
-            yield pa.record_batch([pa.array(column) for column in zip(*found)], ["lang", "word", "n"])
+        yield from _counted(counts)
+
+
+def _count_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts: dict[str, Counter] = defaultdict(Counter)
+        for lang, word, n in zip(*(batch[c].to_pylist() for c in ("lang", "item", "count"))):
+            for size in range(1, LONGEST_GROUP + 1):
+                for group in _letter_groups(word, size):
+                    counts[lang][group] += n
+        yield from _counted(counts)
 
 
-def fit_language_model(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE, most_words: int = MODEL_WORDS) -> LanguageModel:
+def fit_language_model(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageModel:
     """Learn from rows of (doc_id, text, lang); rows without text or lang are passed over.
 
     At most ``per_language`` documents of each language are used, chosen by a hash of
-    their ids, and at most ``most_words`` pairs of language and word.
+    their ids; all their words and letter groups count, whole and however rare.
     """
     rows = labelled.where("text is not null and lang is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = rows.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
+    # A share of a little more than enough is taken first, so that no task ranks all documents of a language.
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    shares = F.broadcast(rows.groupBy("lang").agg((F.lit(1_500_000.0 * per_language) / F.count("*")).alias("share")))
+    order = Window.partitionBy("lang").orderBy(mark, F.xxhash64("doc_id"), "doc_id")
+    chosen = rows.select("doc_id", "lang").join(shares, "lang").where(mark <= F.col("share"))
+    chosen = chosen.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
     chosen = F.broadcast(chosen.select("doc_id").distinct())  # at most per_language ids for each language
-    counts = rows.join(chosen, "doc_id", "left_semi").select("lang", "text").mapInArrow(_count_words, "lang string, word string, n long")
-    counts = counts.groupBy("lang", "word").agg(F.sum("n").alias("count"))
-    return LanguageModel([tuple(r) for r in counts.orderBy(F.desc("count"), "lang", "word").limit(most_words).collect()])
+    added = lambda found: found.groupBy("lang", "item").agg(F.sum("n").alias("count"))
+    words = rows.join(chosen, "doc_id", "left_semi").select("lang", "text").mapInArrow(_count_words, "lang string, item string, n long")
+    words = materialize(added(words), "language-words")
+    return LanguageModel(words.toArrow(), added(words.mapInArrow(_count_groups, "lang string, item string, n long")).toArrow())
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text", names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
@@ -96,7 +121,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
 
     A text that is null or has no letter is ``und`` with score 0, as is every text when
     the model knows no language.  The score is the chosen language's share after
-    weighing the average evidence of the words.
+    weighing the average evidence of the words; of equally likely languages the first by
+    name is taken.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     docs = docs.drop(*names)
@@ -109,7 +135,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
             languages, scores = [], []
             for value in batch[text]:
                 words = _WORD.findall((value.as_py() or "").lower())
-                if not known.languages or not any(map(str.isalpha, "".join(words) if len(words) < 50 else words)):
+                if not known.languages or not any(map(str.isalpha, chain.from_iterable(words))):
                     languages.append(UNKNOWN), scores.append(0.0)
                     continue
                 total = np.zeros(len(known.languages))

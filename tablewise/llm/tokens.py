@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,12 @@ from pyspark.sql import SparkSession
 # How the vocabulary's authors cut texts into words before merging bytes.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# White space as WORDS understands it.  Its engine gives up on runs of a million, so runs of
+# this length are taken out of the text first.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_RUN = 100_000
+_LONG_RUNS = re.compile(f"(?<![{_SPACE}])[{_SPACE}]{{{LONG_RUN},}}")
+
 
 def load_tokenizer_json(path: str | None = None) -> str:
     """The tokenizer definition at ``path`` (default: ``byte_bpe_50k.json`` in ``TOKENIZER_DIR``)."""
@@ -57,5 +64,17 @@ def text_encoder(definition: str) -> Callable[[str], bytes]:
     if merged != sorted(merged):
         raise ValueError("token ids don't follow the order of merges")
     ranks = {token: i for i, token in token_bytes(definition).items() if i not in special.values()}
-    encoding = tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+    words = tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+    spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+    ids = lambda encoding, text: encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+
+    def encode(text: str) -> bytes:
+        parts, done = [], 0
+        for run in _LONG_RUNS.finditer(text) if len(text) >= LONG_RUN else ():
+            # The last space of a run belongs to the word after it, unless that is a special token.
+            last = run.end() == len(text) or text.startswith(tuple(special), run.end())
+            parts += [ids(words, text[done : run.start()]), ids(spaces, text[run.start() : run.end() - (not last)])]
+            done = run.end() - (not last)
+        return b"".join([*parts, ids(words, text[done:])])
+
+    return encode

@@ -205,6 +205,33 @@ def test_classifiers(spark):
     assert all(scored[i].predicted == int(i % 3 != 0) for i in range(60)) and 0 <= scored[92].score <= 1
 
 
+@pytest.mark.parametrize("before, after", [("", ""), ("a\n", "b"), ("a", "<|endoftext|>"), ("", "\n\nb  c")])
+def test_very_long_white_space(spark, encode, before, after):
+    text = before + " " * 1_200_000 + after
+    piece = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    ids = b"".join(r.ids for r in cut_documents(piece).orderBy("piece").collect())
+    assert np.frombuffer(ids, "<u4").tolist() == [*encode(text), 0]
+
+
+def test_letters_count_alike_at_every_length(spark):
+    """Rare words of a small language are kept next to a large one; texts are made up for the test."""
+    large = [(i, " ".join(f"w{'abcdefghij'[i % 10]}{'klmnopqrst'[j % 10]}x" for j in range(200)), "aa") for i in range(300)]
+    model = fit_language_model(spark.createDataFrame([*large, (900, "zutq onlyonce", "bb"), (901, None, "cc"), (902, "x", None)], "doc_id long, text string, lang string"))
+    assert model.languages == ["aa", "bb"]
+    texts = ["m² " * 49, "m² " * 50, "² " * 49, "² " * 50, "onlyonce", "12 _", None]
+    found = identify_language(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string"), model)
+    got = [r.lang_pred for r in found.orderBy("doc_id").collect()]
+    assert got[0] == got[1] != "und" and got[2:] == ["und", "und", "bb", "und", "und"]
+
+
+def test_repeats_stage_keeps_columns_of_any_name(spark):
+    rows = [(i, PASSAGE + f" {i}", i, "a", "b", "c", "d") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_bytes long, removed string, spans string, _id string, row string")
+    got = {r.doc_id: r for r in corpus_pipeline.without_repeats(spark, docs, "").collect()}
+    assert got[0].text == rows[0][1] and len(got[1].text) < len(PASSAGE)
+    assert {(r.n_bytes == r.doc_id, *r[3:]) for r in got.values()} == {(True, "a", "b", "c", "d")}
+
+
 def test_pipeline_stages(spark, docs, texts):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         after = stage(spark, docs, "")
