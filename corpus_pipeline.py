@@ -69,12 +69,15 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Documents of which nothing but white space is left go; a column n_chars is brought
     up to date.
     """
-    found = remove_repeats(_keyed(docs).withColumn("_doc_id", F.col("doc_id")).withColumn("doc_id", F.col(KEY)), as_text=True)
+    # The operator sees the key and the text only; the other columns travel whole, whatever their names.
+    keyed = _keyed(docs).select(F.col(KEY).alias("doc_id"), "text", F.struct(*docs.columns).alias("row"))
+    found = remove_repeats(keyed, as_text=True)
     changed = F.size("removed") > 0
-    found = found.where(~changed | F.col("text").rlike(r"\S")).withColumn("doc_id", F.col("_doc_id"))
+    found = found.where(~changed | F.col("text").rlike(r"\S"))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return found.select(*docs.columns)
+        new["n_chars"] = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars")).cast(docs.schema["n_chars"].dataType)
+    return found.select(*(new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
