@@ -60,15 +60,14 @@ def recipe_costing(recipes: DataFrame, ingredients: DataFrame, inventory: DataFr
     )
 
 
-def ingredient_usage(orders: DataFrame, lines: DataFrame, recipes: DataFrame, ingredients: DataFrame, inventory: DataFrame, movements: DataFrame) -> DataFrame:
-    """Per month and stock item: what the dishes of ``orders`` should have used, and what was logged as used.
+def expected_use(orders: DataFrame, lines: DataFrame, recipes: DataFrame, ingredients: DataFrame, inventory: DataFrame, by: list[str]) -> DataFrame:
+    """Stock that the dishes of ``orders`` should have used by recipe, per item and the columns ``by`` of the orders.
 
-    Lines are added up per month and dish before recipes are applied, so the join with the
-    ingredients sees one row per dish and month however many were sold.  A dish with
-    several recipes is made by the one with the smallest id.
+    Lines are added up per dish before recipes are applied, so the join with the ingredients
+    sees one row per dish however many were sold.  A dish with several recipes is made by
+    the one with the smallest id.
     """
-    months = orders.select(F.col("id").alias("order_id"), F.trunc("created_at", "month").alias("month"))
-    sold = lines.join(months, "order_id").groupBy("month", "menu_item_id").agg(F.sum("quantity").alias("sold"))
+    sold = lines.join(orders.select(F.col("id").alias("order_id"), *by), "order_id").groupBy(*by, "menu_item_id").agg(F.sum("quantity").alias("sold"))
     chosen = recipes.where("menu_item_id is not null").groupBy("menu_item_id").agg(F.min_by(F.struct("id", "serving_size"), "id").alias("recipe"))
     servings = F.coalesce("recipe.serving_size", F.lit(1))
     chosen = chosen.where(servings >= 1).select("menu_item_id", F.col("recipe.id").alias("recipe_id"), servings.alias("servings"))
@@ -76,7 +75,25 @@ def ingredient_usage(orders: DataFrame, lines: DataFrame, recipes: DataFrame, in
     per_dish = chosen.join(used, "recipe_id").groupBy("menu_item_id", "inventory_id").agg(
         F.sum(F.col("amount").cast("double") / F.col("servings")).alias("per_dish")
     )
-    expected = sold.join(per_dish, "menu_item_id").groupBy("month", "inventory_id").agg(F.sum(F.col("sold") * F.col("per_dish")).alias("expected_use"))
+    return sold.join(per_dish, "menu_item_id").groupBy(*by, "inventory_id").agg(F.sum(F.col("sold") * F.col("per_dish")).alias("expected_use"))
+
+
+def purchase_plan(use: DataFrame, inventory: DataFrame) -> DataFrame:
+    """What to order so that stock covers ``use`` (inventory_id, expected_use) once more and stays at its reorder level."""
+    items = inventory.select(F.col("id").alias("inventory_id"), "supplier_id", "reorder_level", "quantity", F.col("unit_cost").alias("unit_price"))
+    known = items.join(use, "inventory_id", "left").withColumn("expected_use", F.coalesce("expected_use", F.lit(0.0)))
+    missing = F.coalesce("reorder_level", F.lit(0)) - F.col("quantity")
+    known = known.withColumn("order_quantity", F.col("expected_use") + missing.cast("double")).where("order_quantity > 0")
+    total = (F.col("order_quantity") * F.col("unit_price").cast("double")).alias("total_amount")
+    return known.select("supplier_id", "inventory_id", "expected_use", "order_quantity", "unit_price", total)
+
+
+def ingredient_usage(orders: DataFrame, lines: DataFrame, recipes: DataFrame, ingredients: DataFrame, inventory: DataFrame, movements: DataFrame) -> DataFrame:
+    """Per month and stock item: what the dishes of ``orders`` should have used, and what was logged as used.
+
+    A month and item that only one side knows have 0 on the other.
+    """
+    expected = expected_use(orders.withColumn("month", F.trunc("created_at", "month")), lines, recipes, ingredients, inventory, ["month"])
     logged = movements.where("transaction_type = 'sale'").groupBy(F.trunc("created_at", "month").alias("month"), "inventory_id").agg(
         money(F.sum("quantity")).alias("logged_use")
     )

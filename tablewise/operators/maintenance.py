@@ -193,6 +193,24 @@ def activity_log_rows(requests: DataFrame) -> DataFrame:
     )
 
 
+def change_audit(menu: DataFrame, staff: DataFrame) -> DataFrame:
+    """Audit rows for created and updated menu items and updated staff, with the values as JSON.
+
+    The tables keep the current values only, so each change is told with those.
+    """
+
+    def rows(table: DataFrame, action: str, entity: str, at: str, *fields) -> DataFrame:
+        details = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+        return table.select(F.lit(action).alias("action"), F.lit(entity).alias("entity_type"), F.col("id").alias("entity_id"), F.col(at).alias("created_at"), details.alias("details"))
+
+    changed = F.col("updated_at") > F.col("created_at")
+    return (
+        rows(menu, "CREATE_MENU_ITEM", "menu_item", "created_at", "name", "price")
+        .unionByName(rows(menu.where(changed), "UPDATE_MENU_ITEM", "menu_item", "updated_at", "price"))
+        .unionByName(rows(staff.where(changed), "UPDATE_USER", "user", "updated_at", "full_name", "email"))
+    )
+
+
 def apply_patches(
     current: DataFrame,
     patches: DataFrame,

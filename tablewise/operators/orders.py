@@ -9,6 +9,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from tablewise.functions.domain import ORDER_STATUSES
 from tablewise.functions.money import money, sum_money, zero
 from tablewise.operators.folds import Fold, as_int, ordered_fold, value
+from tablewise.operators.sequence import next_value, previous_value
 
 ORDER_REJECT_REASONS = ["empty", "invalid_line", "unknown_item", "unavailable", "duplicate_order"]
 
@@ -258,6 +259,20 @@ def apply_order_status(orders: DataFrame, changes: DataFrame) -> tuple[DataFrame
     return result, rejected
 
 
+def order_status_history(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every valid status change with the one before it and the time of the one after it.
+
+    Neighbours are found per order and day, so an order with very many changes is spread
+    over tasks.  ``changes`` have no repeats.
+    """
+    valid = changes.where(F.col("status").isin(*ORDER_STATUSES)).join(orders.select(F.col("id").alias("subject_id")), "subject_id", "left_semi")
+    rows = valid.select("seq", F.col("subject_id").alias("order_id"), "status", F.col("actor_id").alias("changed_by"), F.col("ts").alias("created_at"))
+    order = ["created_at", "seq"]
+    rows = previous_value(rows, ["order_id"], F.to_date("created_at"), order, "status", "previous_status")
+    rows = next_value(rows, ["order_id"], F.to_date("created_at"), order, "created_at", "ended_at")
+    return rows.select("seq", "order_id", "status", "previous_status", "changed_by", "created_at", "ended_at")
+
+
 CART_SCHEMA = StructType(
     [
         StructField("cart_id", LongType()),

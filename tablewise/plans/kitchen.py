@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablewise.functions.domain import day_range
 from tablewise.operators import kitchen
 from tablewise.operators.sales import paid
 from tablewise.plans._sql import LINES, ORDERS
+from tablewise.sources.store import new_snapshot_path, write_and_read, write_parquet
 from tablewise.sources.tables import Venue
 
 
@@ -63,6 +66,31 @@ FROM e FULL JOIN g USING (month, inventory_id) JOIN inventory v ON v.id = invent
 """
 
 
+def purchase_plan(spark: SparkSession, root: str, start: str = "2024-12-04", end: str = "2024-12-31") -> DataFrame:
+    """What to order so that stock lasts as long again as the given days; writes one purchase order per supplier."""
+    v = Venue(spark, root)
+    orders = v.orders_where(paid() & day_range(F.col("created_at"), start, end))
+    use = kitchen.expected_use(orders, v.lines_by_order(), v.table("recipes"), v.table("recipe_ingredients"), v.inventory, [])
+    plan = write_and_read(kitchen.purchase_plan(use, v.inventory), f"{v.scope}/purchase_plan")
+    line = F.struct("inventory_id", "order_quantity", "unit_price", "total_amount")
+    per_supplier = plan.groupBy("supplier_id").agg(F.array_sort(F.collect_list(line)).alias("lines"), F.sum("total_amount").alias("total_amount"))
+    write_parquet(per_supplier, new_snapshot_path(spark, f"{v.scope}/purchase_orders"))
+    return plan
+
+
+PURCHASE_PLAN_SQL = f"""
+WITH d AS (SELECT menu_item_id, MIN(id) AS recipe_id FROM recipes WHERE menu_item_id IS NOT NULL GROUP BY 1),
+s AS (SELECT l.menu_item_id, SUM(l.quantity) AS n FROM {ORDERS} o JOIN {LINES} l ON l.order_id = o.id
+      WHERE o.payment_status = 'paid' AND o.created_at >= TIMESTAMP '2024-12-04' AND o.created_at < TIMESTAMP '2025-01-01' GROUP BY 1),
+u AS (SELECT i.inventory_id, SUM(s.n * i.quantity::DOUBLE * (1 + COALESCE(i.waste_percentage, 0) / 100) / COALESCE(r.serving_size, 1)
+                                 * ({_unit_sql('i.unit', 'v.unit')}) / 1000.0) AS x
+      FROM s JOIN d USING (menu_item_id) JOIN recipes r ON r.id = d.recipe_id JOIN recipe_ingredients i ON i.recipe_id = r.id
+      JOIN inventory v ON v.id = i.inventory_id WHERE COALESCE(r.serving_size, 1) >= 1 GROUP BY 1),
+p AS (SELECT v.*, COALESCE(u.x, 0) AS use, COALESCE(u.x, 0) + COALESCE(v.reorder_level, 0) - v.quantity AS n FROM inventory v LEFT JOIN u ON u.inventory_id = v.id)
+SELECT supplier_id, id AS inventory_id, use AS expected_use, n AS order_quantity, unit_cost AS unit_price, n * unit_cost AS total_amount FROM p WHERE n > 0
+"""
+
+
 def dishes_bought_together(spark: SparkSession, root: str) -> DataFrame:
     """How often each pair of dishes is in one paid order, and the lift over chance."""
     v = Venue(spark, root)

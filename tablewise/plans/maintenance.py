@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewise.operators import maintenance, references
 from tablewise.operators.references import REFERENCES
 from tablewise.sources.schemas import SCHEMAS
-from tablewise.sources.store import new_snapshot_path, write_parquet
+from tablewise.sources.store import new_snapshot_path, write_and_read, write_parquet
 from tablewise.sources.tables import Venue, check_schema, load_table
 
 # Recipes and payments come from other systems and are not part of the venue's own load.
@@ -80,6 +80,12 @@ def activity_log_rows(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.activity_log_rows(v.requests_of(*maintenance.AUDIT_ACTIONS))
 
 
+def change_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Audit rows for menu and staff changes, appended to the activity log."""
+    v = Venue(spark, root)
+    return write_and_read(maintenance.change_audit(v.menu_items, v.staff_users), f"{v.scope}/activity_log")
+
+
 def conform_schema(spark: SparkSession, root: str, table: str, rows: DataFrame) -> DataFrame:
     """Rows of an older shape of ``table`` upgraded to its declared schema."""
     return maintenance.conform_schema(rows, table)

@@ -143,6 +143,20 @@ FROM {ORDERS} o LEFT JOIN l ON l.subject_id = o.id
 """
 
 
+def order_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Who set which status of every order when, and until when it lasted."""
+    v = Venue(spark, root)
+    return ops.order_status_history(v.raw("pos_orders"), v.requests_of("order_status"))
+
+
+ORDER_STATUS_HISTORY_SQL = """
+SELECT seq, subject_id AS order_id, status, LAG(status) OVER w AS previous_status, actor_id AS changed_by, ts AS created_at, LEAD(ts) OVER w AS ended_at
+FROM (SELECT DISTINCT * FROM service_requests WHERE kind = 'order_status') r
+WHERE status IN ('pending', 'preparing', 'ready', 'served', 'paid', 'cancelled') AND subject_id IN (SELECT id FROM pos_orders)
+WINDOW w AS (PARTITION BY subject_id ORDER BY ts, seq)
+"""
+
+
 def consolidate_carts(spark: SparkSession, root: str) -> DataFrame:
     """Final basket lines per cart from the click log."""
     v = Venue(spark, root)
