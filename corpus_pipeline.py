@@ -70,14 +70,15 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     up to date.
     """
     # The operator sees the key and the text only; the other columns travel whole, whatever their names.
-    keyed = _keyed(docs).select(F.col(KEY).alias("doc_id"), "text", F.struct(*docs.columns).alias("row"))
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("row")
+    keyed = _keyed(docs).select(F.col(KEY).alias("doc_id"), "text", others)
     found = remove_repeats(keyed, as_text=True)
     changed = F.size("removed") > 0
     found = found.where(~changed | F.col("text").rlike(r"\S"))
     new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars")).cast(docs.schema["n_chars"].dataType)
-    return found.select(*(new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
+    return found.select(*(new[c].alias(c) if c in new else F.col("row").getField(c).alias(c) for c in docs.columns))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
