@@ -5,9 +5,10 @@ window contains one anchor: the short run of bytes whose hash is smallest in it.
 Equal windows have equal anchors, so only texts around anchors that occur more
 than once need comparing, and an anchor whose whole surroundings are repeated is
 settled by their hash alone.  What remains are places where copies begin to
-differ: their windows, suffixes cut at ``WINDOW`` bytes, are put in order by
-prefix polynomial hashes with a merge sort; neighbours with equal hashes are
-verified byte by byte.  An anchor with very many different surroundings is not held
+differ: their windows, suffixes cut at ``WINDOW`` bytes, are put in order by a merge
+sort.  Two suffixes are compared at the end of their common extension, which a binary
+search over prefix polynomial hashes finds.  The order is then verified byte by byte.
+An anchor with very many different surroundings is not held
 in one task: its windows are spread by a 128-bit digest of their own bytes, and each
 is repeated when the same digest has an earlier place.
 """
@@ -28,6 +29,7 @@ WINDOW = 100
 ANCHOR = 32
 CHUNK_BYTES = 2_000_000
 HELD_PLACES = 20_000
+BLOCK = 1 << 16
 
 _CODES = np.random.default_rng(19770301).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0xD1342543DE82EF95
@@ -51,6 +53,17 @@ class PrefixHashes:
         x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
         return x ^ (x >> np.uint64(32))
 
+    def common_extension(self, a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
+        """How many bytes, ``most`` at most, the suffixes at ``a`` and ``b`` have in common."""
+        sums, inverse = self.sums, _powers[1]
+        sums_a, sums_b, inverse_a, inverse_b = sums[a], sums[b], inverse[a], inverse[b]
+        low, high = np.zeros(len(a), np.int64), np.full(len(a), most)
+        for _ in range(most.bit_length()):
+            middle = (low + high + 1) >> 1
+            same = (sums[a + middle] - sums_a) * inverse_a == (sums[b + middle] - sums_b) * inverse_b
+            low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
+        return low
+
 
 def _first_smallest(keys: np.ndarray, width: int) -> np.ndarray:
     """The smallest key in every run of ``width`` keys."""
@@ -229,27 +242,85 @@ def _compare_windows(shown: DataFrame) -> DataFrame:
     return again.groupBy("doc_id", "position").agg(F.min("start").alias("start"), (F.max("start") + WINDOW).alias("end")).drop("position")
 
 
+def _compare(data: np.ndarray, hashes: PrefixHashes, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """-1, 0 or 1 as the window at ``a`` sorts before, with or after that at ``b``."""
+    signs = np.zeros(len(a), np.int64)
+    for at in range(0, len(a), BLOCK):
+        i, j = a[at : at + BLOCK], b[at : at + BLOCK]
+        length = hashes.common_extension(i, j, WINDOW)
+        end = np.minimum(length, WINDOW - 1)
+        signs[at : at + BLOCK] = np.where(length < WINDOW, np.sign(data[i + end].astype(np.int64) - data[j + end]), 0)
+    return signs
+
+
+def _merge_sort(data: np.ndarray, starts: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Stable order of the windows at ``starts`` within their groups.
+
+    A window's group takes the ``size`` places from ``first`` on.  All groups merge
+    their runs together: a window's place is its rank in its own run plus the
+    number of windows before it in the other run.
+    """
+    hashes = PrefixHashes(data)
+    order, place = np.arange(len(starts)), np.arange(len(starts))
+    width = 1
+    while len(live := np.flatnonzero(size > width)):
+        rank = place[live] - first[live]
+        run = rank // width
+        other = first[live] + (run ^ 1) * width
+        low, high = np.zeros(len(live), np.int64), np.clip(first[live] + size[live] - other, 0, width)
+        mine = starts[order[live]]
+        for _ in range(width.bit_length()):
+            open_ = np.flatnonzero(low < high)
+            middle = (low[open_] + high[open_]) >> 1
+            sign = _compare(data, hashes, starts[order[other[open_] + middle]], mine[open_])
+            before = sign < (run[open_] & 1)  # of equal windows, those of the left run come first
+            low[open_[before]] = middle[before] + 1
+            high[open_[~before]] = middle[~before]
+        order[first[live] + (run >> 1) * 2 * width + rank % width + low] = order[live]
+        width *= 2
+    return order
+
+
+def _verify(data: np.ndarray, starts: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether windows ``a`` and ``b`` have equal bytes, and whether they are out of order."""
+    windows = np.lib.stride_tricks.sliding_window_view(data, WINDOW)
+    equal, wrong = np.zeros(len(a), bool), np.zeros(len(a), bool)
+    for at in range(0, len(a), BLOCK):
+        x, y = (windows[starts[i[at : at + BLOCK]]] for i in (a, b))
+        differs = x != y
+        place = differs.argmax(axis=1)
+        row = np.arange(len(place))
+        equal[at : at + BLOCK] = ~differs[row, place]
+        wrong[at : at + BLOCK] = x[row, place] > y[row, place]
+    return equal, wrong | (equal & (a >= b))
+
+
 def repeated_windows(groups: np.ndarray, offsets: np.ndarray, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Part number and start of every window that an earlier part of its group has too.
 
-    ``offsets`` are the anchor's places inside the parts: equal windows have equal ones.
+    ``offsets`` are the anchor's places inside the parts: equal windows have equal ones,
+    so only windows with the same anchor at the same place are sorted together.
     """
     data = np.frombuffer(b"".join(parts), np.uint8)
     lengths = np.array([len(p) for p in parts])
     counts = lengths - WINDOW + 1
     part = np.repeat(np.arange(len(parts)), counts)
     inside = np.arange(len(part)) - np.repeat(np.cumsum(counts) - counts, counts)
+    order = np.lexsort((part, offsets[part] - inside, groups[part]))
+    part, inside = part[order], inside[order]
+    new = np.r_[True, (np.diff(groups[part]) != 0) | (np.diff(offsets[part] - inside) != 0)]
+    edges = np.r_[np.flatnonzero(new), len(part)]
+    size, first = np.repeat(np.diff(edges), np.diff(edges)), np.repeat(edges[:-1], np.diff(edges))
     starts = inside + (np.cumsum(lengths) - lengths)[part]
-    salt = groups[part].view(np.uint64) * np.uint64(_BASE) + (offsets[part] - inside).astype(np.uint64)
-    hashes = PrefixHashes(data).of(starts, starts + WINDOW) ^ salt
-    order = np.argsort(hashes, kind="mergesort")
-    same = np.r_[False, hashes[order[1:]] == hashes[order[:-1]]]
-    later = np.flatnonzero(same)
-    for at in range(0, len(later), 100_000):
-        i = later[at : at + 100_000]
-        views = [data[starts[order[j]][:, None] + np.arange(WINDOW)] for j in (i, i - 1)]
-        same[i] = (views[0] == views[1]).all(axis=1)
-    found = order[same]
+    order = _merge_sort(data, starts, first, size)
+    later = np.flatnonzero(~new)
+    equal, wrong = _verify(data, starts, order[later - 1], order[later])
+    for at in np.unique(first[later[wrong]]):  # different bytes had equal hashes: this group is sorted by its bytes
+        members = np.arange(at, at + size[at])
+        order[members] = sorted(members, key=lambda i: data[starts[i] : starts[i] + WINDOW].tobytes())
+    if wrong.any():
+        equal, _ = _verify(data, starts, order[later - 1], order[later])
+    found = order[later[equal]]
     return part[found], inside[found]
 
 

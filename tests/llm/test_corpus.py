@@ -140,6 +140,27 @@ def test_places_of_a_frequent_anchor_are_not_held():
     assert rows + sum(b.num_rows for b in found) == 200_000
 
 
+@pytest.mark.parametrize("lost_bits", [0, 60, 63])
+def test_windows_sort_right_when_hashes_collide(monkeypatch, lost_bits):
+    monkeypatch.setattr(repeats, "_CODES", repeats._CODES << np.uint64(lost_bits))
+    chosen = np.random.default_rng(lost_bits)
+    for _ in range(30):
+        count = int(chosen.integers(1, 40))
+        parts = [bytearray(b"ab" * 84)[: chosen.integers(100, 169)] for _ in range(count)]
+        for part in parts:
+            for _ in range(chosen.integers(0, 3)):
+                part[chosen.integers(0, len(part))] = chosen.integers(97, 100)
+        groups, offsets = np.sort(chosen.integers(0, 4, count)), chosen.integers(20, 22, count)
+        seen, want = set(), []
+        for number, part in enumerate(parts):
+            for start in range(len(part) - 99):
+                window = groups[number], offsets[number] - start, bytes(part[start : start + 100])
+                want += [(number, start)] * (window in seen)
+                seen.add(window)
+        found = repeats.repeated_windows(groups, offsets, [bytes(p) for p in parts])
+        assert sorted(zip(*(x.tolist() for x in found))) == want
+
+
 @pytest.mark.parametrize("limits", [{}, {"held_places": 1}])
 def test_repeated_bytes_go(docs, texts, limits):
     seen, want = set(), {}
