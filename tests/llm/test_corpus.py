@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tablewise.llm import near_copies, repeats
+from tablewise.llm import language_model, near_copies, repeats
 from tablewise.llm.chat import format_conversations, read_conversations
 from tablewise.llm.exact_copies import group_contents, mark_copies
 from tablewise.llm.language import fit_language_model, identify_language
@@ -199,11 +200,64 @@ def test_vector_links_across_blocks(spark):
     assert found == dict(enumerate((linked.sum(axis=1) - 1).tolist()))
 
 
-def test_language_model_is_a_distribution(spark):
-    rows = [(1, "a b a b a c", True), (2, "a b d", True), (3, None, True)] + [(10 + n, w, False) for n, w in enumerate(["a", "b", "c", "d", "zz", ""])]
-    scored = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), F.col("learn"), buckets=3).collect()}
-    assert scored[1].train_tokens == 12 and scored[14].n_known == 1 and scored[15].n_tokens == 1
-    assert scored[1].score > scored[1].base_score
+def test_language_model_scores(spark):
+    rows = [(1, "a b a b A c", True), (2, "a b d", True), (3, None, True)] + [(10 + n, w, False) for n, w in enumerate(["a", "b", "c", "d", "zz", "", "b zz a"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    for buckets in (1, 3, 40):
+        scored = {r.doc_id: r for r in score_texts(docs, F.col("learn"), buckets=buckets).collect()}
+        tokens = {i: [*(text or "").lower().split(), None] for i, text, _ in rows}
+        counts = Counter(t for i, _, learn in rows if learn for t in tokens[i])
+        total, words = sum(counts.values()), len(counts)
+        for i, found in tokens.items():
+            base = sum(math.log10((counts[t] + 0.5) / (total + 0.5 * (words + 1))) for t in found)
+            row = scored[i]
+            assert (row.n_tokens, row.n_known, row.train_tokens) == (len(found), sum(t in counts for t in found), total)
+            assert math.isclose(row.base_score, base) and row.score < 0
+        assert scored[1].score > scored[1].base_score
+
+
+def test_language_model_without_learned_documents(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    found = {r.doc_id: (r.n_known, r.train_tokens, r.score) for r in score_texts(docs, F.lit(False)).collect()}
+    assert found == {1: (0, 0, 0.0), 2: (0, 0, 0.0)}  # the unknown word is the only one
+
+
+def test_next_words_are_a_distribution():
+    texts = ["a b a b a c", "a b d " * 200, "", "c a a d"]
+    batch = pa.record_batch([pa.array(range(len(texts)), pa.int64()), pa.array(texts)], ["doc_id", "text"])
+    counted = list(language_model._gather(language_model._count_tokens(1)([batch])))
+    totals, customers = [], np.zeros(1 << 16)
+    for _ in range(5):
+        (sums,) = language_model._sweep(totals, 16, 5)(counted)
+        context, tables, seated = (c.to_numpy() for c in sums.columns)
+        after = np.zeros(1 << 16)
+        after[context[:-1]], customers[context[:-1]] = tables[:-1], seated[:-1]
+        totals.append(language_model.Totals(after, after.sum(), tables[-1]))
+    known = np.frombuffer(counted[0]["known"][0].as_py(), np.uint64)
+    assert len(known) == 5
+    for before in [*known, np.uint64(12345 << 40)]:
+        columns = {"docs": np.arange(6, dtype=np.uint16), "words": np.r_[known, np.uint64(77)], "runs": np.ones(6, np.uint32), "before": np.full(6, before >> np.uint64(32), np.uint32), "doc": np.arange(6, dtype=np.uint16)}
+        part = {"bucket": 0, "group": 1, "ids": b"", **dict.fromkeys(language_model._COUNTS), **{n: c.tobytes() for n, c in columns.items()}}
+        counts = {**dict.fromkeys(part), **counted[0].to_pylist()[0]}
+        (scored,) = language_model._score(totals, customers, 16, 5)([pa.RecordBatch.from_pylist([{n: row[n] for n in part} for row in (counts, part)])])
+        chances = 10 ** np.frombuffer(scored["sums"][0].as_py()).reshape(4, -1)[0]
+        assert (chances > 0).all() and math.isclose(chances.sum(), 1)
+
+
+def test_tables_follow_their_distribution():
+    chosen, discount = np.random.default_rng(3), 0.8
+    chances = {1: {1: 1.0}}  # weight of all seatings of n customers by number of tables
+    for n in range(1, 6):
+        last = chances[n]
+        chances[n + 1] = {t: last.get(t - 1, 0) + last.get(t, 0) * (n - discount * t) for t in range(1, n + 2)}
+    for weight in (0.1, 2.0):
+        drawn = language_model.draw_tables(np.full(100_000, 6), np.full(100_000, weight), discount, chosen)
+        want = np.array([chances[6][t] * weight**t for t in range(1, 7)])
+        assert np.abs(np.bincount(drawn.astype(int), minlength=7)[1:] / 100_000 - want / want.sum()).max() < 0.01
+        # The approximation for large groups goes on where the exact draw ends.
+        most = language_model.EXACT_CUSTOMERS
+        exact, near = (language_model.draw_tables(np.full(20_000, n), np.full(20_000, weight * 10), discount, chosen) for n in (most, most + 1))
+        assert abs(exact.mean() - near.mean()) < 0.05 * exact.mean()
 
 
 def test_conversations_round_trip(spark):
