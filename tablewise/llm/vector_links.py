@@ -159,8 +159,9 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), F.col("label").cast("string").alias("label"))
     odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = F.coalesce(~odd & F.exists("embedding", lambda x: x != 0) & F.col("label").isNotNull() & F.col("vec_id").isNotNull(), F.lit(False))
-    # Equal vectors are one class with a number of copies, however many there are.
-    rows = rows.withColumn("digest", F.when(usable, F.sha2(F.concat_ws(",", "label", F.col("embedding").cast("array<string>")), 256)))
+    # Equal vectors are one class with a number of copies, however many there are.  The number
+    # of components comes first, so a label that holds commas isn't taken for components.
+    rows = rows.withColumn("digest", F.when(usable, F.sha2(F.concat_ws(",", F.size("embedding").cast("string"), "label", F.col("embedding").cast("array<string>")), 256)))
     classes = rows.where("digest is not null").groupBy("digest").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"), F.first("label").alias("label"))
     classes = materialize(classes, "vectors")
 

@@ -188,6 +188,12 @@ def test_vector_links(spark):
     assert all(found[i] == (0, i) for i in range(200, 205))
 
 
+def test_labels_with_commas_are_not_components(spark):
+    rows = [(1, [2.0], "a,1.0"), (2, [1.0, 2.0], "a"), (3, [1.0, 2.0], "a")]
+    found = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string"))
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == {1: (0, 1), 2: (1, 2), 3: (1, 2)}
+
+
 def test_vector_links_across_blocks(spark):
     random = np.random.default_rng(2)
     centres = random.normal(size=(60, 12))
