@@ -17,7 +17,7 @@ from tablewise.llm.language import fit_language_model, identify_language
 from tablewise.llm.language_model import score_texts
 from tablewise.llm.near_copies import near_copy_groups
 from tablewise.llm.packing import OpenSequences, cut_documents, pack_pieces
-from tablewise.llm.quality import fit_quality_model, score_quality
+from tablewise.llm.quality import fit_quality_model, score_quality, text_features
 from tablewise.llm.repeats import remove_repeats
 from tablewise.llm.tokens import load_tokenizer_json
 from tablewise.llm.trie_bpe import decode_ids, encode_texts
@@ -286,6 +286,19 @@ def test_classifiers(spark):
     assert all(scored[i].predicted == int(i % 3 != 0) for i in range(60)) and 0 <= scored[92].score <= 1
 
 
+def test_quality_is_learned_from_all_pairs(spark):
+    """The loss over all pairs of a better and a worse text is smallest at the weights; texts are made up for the test."""
+    texts = [("!" * (i % 4) + " word" * (i % 7) + "?X 9"[: i % 5]) for i in range(90)]
+    labels = np.array([int(i % 4 + i % 7 > 3 + i % 3) for i in range(90)])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = fit_quality_model(docs, spark.createDataFrame(list(enumerate(labels.tolist())), "doc_id long, label int"))
+    x = np.clip((np.stack([text_features(t) for t in texts]) - model.centre) / model.spread, -8, 8)
+    gaps = (x[labels == 1][:, None] - x[labels == 0]).reshape(-1, x.shape[1])
+    slope = 1e-3 * model.weights - (gaps / (1 + np.exp(gaps @ model.weights))[:, None]).mean(axis=0)
+    assert np.abs(slope).max() < 1e-5
+    assert ((x @ model.weights) < model.cut).sum() <= (labels == 0).sum() <= ((x @ model.weights) <= model.cut).sum()
+
+
 @pytest.mark.parametrize("before, after", [("", ""), ("a\n", "b"), ("a", "<|endoftext|>"), ("", "\n\nb  c")])
 def test_very_long_white_space(spark, encode, before, after):
     text = before + " " * 1_200_000 + after
